@@ -253,7 +253,9 @@ def report_problems(task_runs: DataFrame, task_defs: DataFrame) -> DataFrame:
 
 def table_freshness(task_runs: DataFrame, task_defs: DataFrame) -> DataFrame:
     """Per output table: number of writing tasks and their latest successful run."""
-    s = with_status(run_state(task_runs), task_defs).where(F.col("status") == "success")
+    s = with_status(run_state(task_runs), task_defs).where(
+        (F.col("status") == "success") & F.col("ended_at").isNotNull()
+    )
     writers = task_defs.groupBy("output_table").agg(F.count(F.lit(1)).alias("writers"))
     last = (
         s.join(task_defs.select("task_key", "output_table"), "task_key")

@@ -17,6 +17,9 @@ from runledger.operators import counts
 from runledger.operators.logs import utc_day
 
 
+HISTORY_SCHEMA = "table_name string, count bigint, insert_ts timestamp"
+
+
 def collapsed(snapshots: DataFrame) -> DataFrame:
     """One value per (table_name, insert_ts): the largest count recorded."""
     return snapshots.groupBy("table_name", "insert_ts").agg(F.max("count").alias("count"))

@@ -29,7 +29,7 @@ def count_snapshot_dedup(spark: SparkSession, folder: str, out_path: str | None
     """Write the history without repeated rows, partitioned by insert_ts, and read it back."""
     path = out_path or fresh_path(spark, "count-history")
     snapshots.write_history(snapshots.distinct_history(_snap(spark, folder)), path)
-    return spark.read.parquet(path).select("table_name", "count", "insert_ts")
+    return spark.read.schema(snapshots.HISTORY_SCHEMA).parquet(path).select("table_name", "count", "insert_ts")
 
 
 def count_changes(spark: SparkSession, folder: str) -> DataFrame:
