@@ -25,9 +25,27 @@ LINE_KEY = ("run_id", "line_no")
 # ---------------------------------------------------------------- run metadata
 
 
+def report_preference() -> Column:
+    """Preference among a run's reports: finished first, then latest, then larger exit code.
+
+    The remaining columns only make the choice deterministic among equal reports.
+    """
+    return F.struct(
+        F.col("ended_at").isNotNull().alias("_finished"),
+        "reported_at",
+        "exit_code",
+        "ended_at",
+        "started_at",
+        "try_number",
+        "logical_date",
+        "task_key",
+        "hostname",
+    )
+
+
 def run_tasks(task_runs: DataFrame) -> DataFrame:
-    """One row per reported run: (run_id, task_key) from any of its reports."""
-    return task_runs.groupBy("run_id").agg(F.min("task_key").alias("task_key"))
+    """One row per reported run: (run_id, task_key) of its preferred report (see run state)."""
+    return task_runs.groupBy("run_id").agg(F.max_by("task_key", report_preference()).alias("task_key"))
 
 
 def run_info(task_runs: DataFrame, task_defs: DataFrame) -> DataFrame:

@@ -29,21 +29,8 @@ DEFAULT_SKIP_CODES = (99,)
 
 
 def state_order() -> Column:
-    """Preference among a run's reports: finished first, then latest, then larger exit code.
-
-    The remaining columns only make the choice deterministic among equal reports.
-    """
-    return F.struct(
-        F.col("ended_at").isNotNull().alias("_finished"),
-        "reported_at",
-        "exit_code",
-        "ended_at",
-        "started_at",
-        "try_number",
-        "logical_date",
-        "task_key",
-        "hostname",
-    )
+    """Preference among a run's reports (see :func:`logs.report_preference`)."""
+    return logs.report_preference()
 
 
 def run_state(task_runs: DataFrame) -> DataFrame:

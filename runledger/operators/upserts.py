@@ -1,14 +1,19 @@
-"""A current-state run table maintained by merging batches of run reports.
+"""Keyed tables maintained by merging batches: run state, ingested lines, chosen files.
 
-The table is Parquet, partitioned by a hash bucket of run_id. Merging a batch rewrites only
-the buckets the batch touches: their current rows and the new reports are reduced again
-with the run-state rule (finish report with the greatest reported_at, ties larger exit
-code, else the latest report), which is associative, commutative and idempotent. So
-batches can arrive in any order and any size, and replaying one changes nothing.
+A table is Parquet partitioned by a hash bucket of ``run_id``. Merging a batch rewrites only
+the buckets the batch touches: their current rows and the new rows are reduced again with
+the table's rule. Every rule used here (run state, first copy of a line, latest file of a
+run) is associative, commutative and idempotent, so batches can arrive in any order and
+size, and replaying a batch after a restart changes nothing.
+
+The merged rows are checkpointed to the session's checkpoint directory before the write,
+because they are computed from the partitions the write replaces.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,33 +28,85 @@ def bucket_of(run_id, buckets: int):
     return F.pmod(F.xxhash64(run_id), F.lit(buckets)).cast("int")
 
 
-def read_state(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*STATE_COLUMNS)
-
-
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
+def existing(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The table at ``path``, or None when nothing was written there yet."""
     try:
-        return spark.read.parquet(path)
+        reader = spark.read.schema(f"{schema}, {BUCKET} int") if schema else spark.read
+        return reader.parquet(path)
     except AnalysisException:
         return None
 
 
-def merge_reports(spark: SparkSession, reports: DataFrame, path: str, buckets: int = 64) -> None:
-    """Upsert ``reports`` (task_runs rows) into the run table at ``path`` by run_id."""
+def merge_into(
+    spark: SparkSession,
+    batch: DataFrame,
+    path: str,
+    reduce: Callable[[DataFrame], DataFrame],
+    columns: Sequence[str],
+    buckets: int = 64,
+    spread: Sequence[str] = (),
+) -> list[int]:
+    """Merge ``batch`` into the table at ``path``; return the buckets rewritten.
+
+    ``reduce`` maps rows with repeated keys to one row per key. ``spread`` names extra
+    columns to distribute the write by, so one very large run does not land in one task.
+    """
     shared_root(spark)
-    batch = reports.select(*STATE_COLUMNS)
-    current = _existing(spark, path)
+    batch = batch.select(*columns)
+    touched = sorted(r[0] for r in batch.select(bucket_of(F.col("run_id"), buckets)).distinct().collect())
+    if not touched:
+        return []
+    current = existing(spark, path)
     if current is not None:
-        touched = [r[0] for r in batch.select(bucket_of(F.col("run_id"), buckets)).distinct().collect()]
-        if not touched:
-            return
-        batch = current.where(F.col(BUCKET).isin(touched)).select(*STATE_COLUMNS).unionByName(batch)
-    # materialise before writing: the merged rows are read from the partitions being replaced
-    merged = run_state(batch).withColumn(BUCKET, bucket_of(F.col("run_id"), buckets)).checkpoint()
+        batch = current.where(F.col(BUCKET).isin(touched)).select(*columns).unionByName(batch)
+    merged = reduce(batch).withColumn(BUCKET, bucket_of(F.col("run_id"), buckets)).checkpoint()
     (
-        merged.repartition(BUCKET)
+        merged.repartition(BUCKET, *spread)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)
     )
+    return touched
+
+
+def merge_reports(spark: SparkSession, reports: DataFrame, path: str, buckets: int = 64) -> list[int]:
+    """Upsert task_runs reports into the run-state table at ``path`` by run_id."""
+    return merge_into(spark, reports, path, run_state, STATE_COLUMNS, buckets)
+
+
+def read_state(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*STATE_COLUMNS)
+
+
+def read_buckets(spark: SparkSession, path: str, touched: Sequence[int]) -> DataFrame | None:
+    """Rows of the given buckets (partition pruning), or None when the table is absent."""
+    current = existing(spark, path)
+    if current is None:
+        return None
+    return current.where(F.col(BUCKET).isin(list(touched)))
+
+
+def replace_buckets(df: DataFrame, path: str, touched: Sequence[int], buckets: int = 64) -> None:
+    """Overwrite exactly the ``touched`` buckets of a derived table with ``df``'s rows.
+
+    One marker row (all columns null) per touched bucket guarantees every touched bucket is
+    rewritten even when it no longer has any rows; :func:`read_derived` drops the markers.
+    """
+    spark = df.sparkSession
+    markers = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
+    for field in df.schema.fields:
+        markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
+    out = df.withColumn(BUCKET, bucket_of(F.col("run_id"), buckets)).unionByName(markers)
+    (
+        out.repartition(BUCKET)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+
+
+def read_derived(spark: SparkSession, path: str) -> DataFrame:
+    """A table written by :func:`replace_buckets`, without markers and bucket column."""
+    return spark.read.parquet(path).where(F.col("run_id").isNotNull()).drop(BUCKET)

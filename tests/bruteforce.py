@@ -23,23 +23,38 @@ def decode(raw: bytes, encoding: str | None) -> str:
         return bytes(raw).decode("utf-8", errors="backslashreplace")
 
 
+def _pref(r):
+    def k(v):
+        return (0,) if v is None or v is pd.NaT or (isinstance(v, float) and v != v) else (1, v)
+
+    return (r.ended_at is not pd.NaT and r.ended_at is not None, k(r.reported_at), k(r.exit_code), k(r.ended_at),
+            k(r.started_at), k(r.try_number), k(r.logical_date), k(r.task_key), k(r.hostname))
+
+
+def run_task(folder: str) -> dict[int, int]:
+    """The task of each run: that of its preferred report (finished, latest, larger exit code)."""
+    runs = load(folder, "task_runs").astype(object).where(lambda d: d.notna(), None)
+    best: dict = {}
+    for r in runs.itertuples(index=False):
+        p = _pref(r)
+        if r.run_id not in best or p > best[r.run_id][0]:
+            best[r.run_id] = (p, r.task_key)
+    return {int(k): int(v[1]) for k, v in best.items()}
+
+
 def run_encodings(folder: str) -> dict[int, str]:
-    runs = load(folder, "task_runs")
     defs = load(folder, "task_defs").set_index("task_key")
     out = {}
-    for run_id, g in runs.groupby("run_id"):
-        tk = g["task_key"].min()
+    for run_id, tk in run_task(folder).items():
         enc = defs["output_encoding"].get(tk) if tk in defs.index else None
         out[int(run_id)] = enc if isinstance(enc, str) else "utf-8"
     return out
 
 
 def run_keywords(folder: str) -> dict[int, tuple[int, str | None]]:
-    runs = load(folder, "task_runs")
     defs = load(folder, "task_defs").set_index("task_key")
     out = {}
-    for run_id, g in runs.groupby("run_id"):
-        tk = int(g["task_key"].min())
+    for run_id, tk in run_task(folder).items():
         kw = defs["log_keyword"].get(tk) if tk in defs.index else None
         out[int(run_id)] = (tk, kw if isinstance(kw, str) else None)
     return out
