@@ -3,9 +3,9 @@
 Breadth-first search expressed as repeated joins: each round extends the frontier of
 (task, table) pairs found at depth d through the tasks that write those tables, and keeps
 only pairs never seen before, so the first depth at which a pair appears is its shortest
-distance and cycles end by themselves. Every round is checkpointed to the session's
-checkpoint directory, which keeps plans short and lets a lost executor recompute only the
-last round.
+distance and cycles end by themselves. Every round's new pairs are checkpointed to the
+session's checkpoint directory, which keeps plans short and lets a lost executor recompute
+only the last round. The number of rounds is the longest shortest path in the graph.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ def closure(task_defs: DataFrame, max_depth: int | None = None) -> DataFrame:
         task_defs.select("task_key", F.explode("input_tables").alias("table_name"))
         .where(F.col("table_name").isNotNull())
         .distinct()
+        .checkpoint()
     )
     writers = task_defs.select(F.col("output_table").alias("table_name"), F.col("task_key").alias("writer"))
     writer_inputs = inputs.select(F.col("task_key").alias("writer"), F.col("table_name").alias("upstream"))
@@ -32,7 +33,7 @@ def closure(task_defs: DataFrame, max_depth: int | None = None) -> DataFrame:
     reach = inputs.withColumn("depth", F.lit(1)).checkpoint()
     frontier = reach
     depth = 1
-    while not frontier.isEmpty() and (max_depth is None or depth < max_depth):
+    while max_depth is None or depth < max_depth:
         depth += 1
         step = (
             frontier.join(writers, "table_name")
@@ -43,7 +44,10 @@ def closure(task_defs: DataFrame, max_depth: int | None = None) -> DataFrame:
             .withColumn("depth", F.lit(depth))
             .checkpoint()
         )
-        reach = reach.unionByName(step).checkpoint()
+        if step.isEmpty():
+            break
+        # reach stays a union of checkpointed rounds, so its plan never re-runs earlier joins
+        reach = reach.unionByName(step)
         frontier = step
     return reach
 

@@ -28,6 +28,10 @@ def parquet_names(folder: str) -> list[str]:
     return sorted(f[: -len(".parquet")] for f in os.listdir(folder) if f.endswith(".parquet"))
 
 
+# (session, table name) -> location of the external tables this process registered
+_REGISTERED: dict[tuple[int, str], str] = {}
+
+
 def register_folder(spark: SparkSession, folder: str, names: list[str] | None = None) -> list[str]:
     """Register ``<folder>/<name>.parquet`` as external tables of the current catalog database.
 
@@ -38,8 +42,13 @@ def register_folder(spark: SparkSession, folder: str, names: list[str] | None =
     """
     names = parquet_names(folder) if names is None else list(names)
     path = folder.rstrip("/")
+    session_key = id(spark.sparkContext)
     for name in names:
-        if spark.catalog.tableExists(name):
+        location = f"{path}/{name}.parquet"
+        exists = spark.catalog.tableExists(name)
+        if exists and _REGISTERED.get((session_key, name)) == location:
+            continue
+        if exists:
             table = spark.catalog.getTable(name)
             if table.tableType == "TEMPORARY":
                 spark.catalog.dropTempView(name)
@@ -47,6 +56,7 @@ def register_folder(spark: SparkSession, folder: str, names: list[str] | None =
                 spark.sql(f"DROP TABLE `{name}`")
             else:
                 raise ValueError(f"{name} is already a {table.tableType} table; not replacing it")
-        location = f"{path}/{name}.parquet".replace("'", "\\'")
-        spark.sql(f"CREATE TABLE `{name}` USING parquet LOCATION '{location}'")
+        quoted = location.replace("'", "\\'")
+        spark.sql(f"CREATE TABLE `{name}` USING parquet LOCATION '{quoted}'")
+        _REGISTERED[(session_key, name)] = location
     return names
