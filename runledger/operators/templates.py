@@ -36,7 +36,7 @@ def _generalise(current: DataFrame, min_variants: int) -> DataFrame:
         "template",
         F.posexplode("t").alias("pos", "tok"),
         "t",
-    ).where(F.col("tok") != WILDCARD)
+    ).where((F.col("tok") != WILDCARD) & (F.col("tok") != ""))
     cands = cands.select(
         "template",
         F.array_join(
