@@ -98,16 +98,16 @@ def decode(raw: Column, encoding: Column) -> Column:
     reach the Arrow-batched Python decoder; the others pass it a null.
     """
     fast = _fast_decode(raw, encoding)
-    slow_input = F.when(raw.isNotNull() & fast.isNull(), raw)
-    return F.coalesce(fast, _decode_udf(slow_input, _normalised(encoding)))
+    slow = raw.isNotNull() & fast.isNull()
+    return F.coalesce(fast, _decode_udf(F.when(slow, raw), F.when(slow, _normalised(encoding))))
 
 
 def bad_byte_count(raw: Column, encoding: Column) -> Column:
     """Number of bytes that are not part of a validly encoded character (0 for clean rows)."""
     fast = _fast_decode(raw, encoding)
-    slow_input = F.when(raw.isNotNull() & fast.isNull(), raw)
+    slow = raw.isNotNull() & fast.isNull()
     return F.when(raw.isNull(), None).when(fast.isNotNull(), F.lit(0).cast("long")).otherwise(
-        _bad_bytes_udf(slow_input, _normalised(encoding))
+        _bad_bytes_udf(F.when(slow, raw), F.when(slow, _normalised(encoding)))
     )
 
 

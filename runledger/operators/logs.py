@@ -76,16 +76,27 @@ def _first_copy() -> Column:
     return F.min(F.struct("received_at", "raw", "emitted_at")).alias("_first")
 
 
+def by_line_key(log_lines: DataFrame) -> DataFrame:
+    """Lines hash-partitioned by (run_id, line_no).
+
+    The minimum over a struct holding bytes is a sort-based aggregate; repeats are rare, so
+    a map-side partial aggregate would sort every row only to drop a few. Shuffling on the
+    key first leaves one sort after the shuffle, and the key spreads a run with very many
+    lines over all tasks.
+    """
+    return log_lines.repartition(*LINE_KEY)
+
+
 def first_copies(log_lines: DataFrame) -> DataFrame:
     """One row per (run_id, line_no): the copy with the earliest received_at, then smallest raw."""
-    return log_lines.groupBy(*LINE_KEY).agg(_first_copy()).select(
+    return by_line_key(log_lines).groupBy(*LINE_KEY).agg(_first_copy()).select(
         *LINE_KEY, "_first.raw", "_first.emitted_at", "_first.received_at"
     )
 
 
 def dedup_with_conflicts(log_lines: DataFrame) -> DataFrame:
     """:func:`first_copies` plus ``copies`` (rows with the key) and ``conflicting`` (raw differs)."""
-    return log_lines.groupBy(*LINE_KEY).agg(
+    return by_line_key(log_lines).groupBy(*LINE_KEY).agg(
         _first_copy(),
         F.count(F.lit(1)).alias("copies"),
         (F.min("raw") != F.max("raw")).alias("conflicting"),
@@ -259,13 +270,38 @@ def invalid_bytes(log_lines: DataFrame, info: DataFrame) -> DataFrame:
     )
 
 
+def per_run_day(lines: DataFrame) -> DataFrame:
+    """(run_id, day, lines, bytes): lines and bytes per run and UTC day of emission.
+
+    Aggregating before any join keeps the large line table out of joins: partial
+    aggregation reduces every run, however large, to one row per day in each task.
+    """
+    return lines.groupBy("run_id", utc_day(F.col("emitted_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.length("raw")).cast("long").alias("bytes")
+    )
+
+
+def by_task_day(run_days: DataFrame, task_runs: DataFrame) -> DataFrame:
+    """Roll (run_id, day) rows up to (task_key, day); task_key is null for unreported runs."""
+    return (
+        run_days.join(run_tasks(task_runs), "run_id", "left")
+        .groupBy("task_key", "day")
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.sum("bytes").alias("bytes"),
+            F.count(F.lit(1)).alias("runs"),
+        )
+    )
+
+
 def volume_daily(log_lines: DataFrame, task_runs: DataFrame) -> DataFrame:
-    """Per task and UTC day of emission: lines, bytes and distinct runs (de-duplicated lines)."""
-    lines = first_copies(log_lines).join(run_tasks(task_runs), "run_id", "left")
-    return lines.groupBy("task_key", utc_day(F.col("emitted_at")).alias("day")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.length("raw")).cast("long").alias("bytes"),
-        F.count_distinct("run_id").alias("runs"),
+    """Per task and UTC day of emission: lines, bytes and distinct runs (de-duplicated lines).
+
+    (run_id, day) rows are distinct after the first aggregate, so counting them per
+    (task_key, day) counts distinct runs exactly.
+    """
+    return by_task_day(per_run_day(first_copies(log_lines)), task_runs).select(
+        "task_key", "day", "lines", "bytes", "runs"
     )
 
 

@@ -5,8 +5,8 @@
   mergeable Misra-Gries summary: every task keeps at most ``capacity`` counters while it
   reads Arrow batches, sends only its summary, and the summaries are added and reduced once
   more. Each reported count undercounts by at most N / (capacity + 1).
-* :func:`distinct_runs_daily` counts distinct runs per group with HyperLogLog++ and recounts
-  exactly only the groups whose estimate is small.
+* :func:`distinct_runs_daily` counts distinct runs per group from a per-(run, day)
+  pre-aggregate, exactly or with HyperLogLog++.
 """
 
 from __future__ import annotations
@@ -74,30 +74,17 @@ def heavy_hitters(df: DataFrame, column: str, k: int = 20, capacity: int = 2000)
     )
 
 
-def distinct_runs_daily(log_lines: DataFrame, task_runs: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Per task_key (null when the run has no report) and UTC day of emission: exact line rows
-    and the number of distinct runs, estimated with HyperLogLog++ (relative error ``rsd``).
+def distinct_runs_daily(log_lines: DataFrame, task_runs: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Per task_key (null when the run has no report) and UTC day of emission: line rows
+    (repeats included) and the number of distinct runs.
 
-    Groups whose estimate is under ``exact_below`` are recounted exactly from their distinct
-    (group, run) pairs, so small counts are exact.
+    Lines are first reduced to one row per (run_id, day) with partial aggregation, so the
+    run count per group is a count of those rows: exact, and cheaper than a sketch over the
+    lines. Where a group may hold so many runs that even that is too much, ``rsd`` switches
+    to a HyperLogLog++ estimate with that relative standard deviation over the reduced rows.
     """
-    lines = log_lines.join(logs.run_tasks(task_runs), "run_id", "left").select(
-        "task_key", logs.utc_day(F.col("emitted_at")).alias("day"), "run_id"
-    )
-    est = lines.groupBy("task_key", "day").agg(
-        F.count(F.lit(1)).alias("lines"), F.approx_count_distinct("run_id", rsd).alias("est")
-    )
-    small = est.where(F.col("est") < exact_below).select("task_key", "day")
-    key = ["task_key", "day"]
-    cond = [lines[c].eqNullSafe(small[c]) for c in key]
-    exact = (
-        lines.join(small, cond, "left_semi")
-        .select(*key, "run_id")
-        .distinct()
-        .groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    cond2 = [est[c].eqNullSafe(exact[c]) for c in key]
-    return est.join(exact, cond2, "left").select(
-        est.task_key, est.day, "lines", F.coalesce("exact", "est").cast("long").alias("runs_approx")
+    run_days = logs.per_run_day(log_lines).join(logs.run_tasks(task_runs), "run_id", "left")
+    runs = F.count(F.lit(1)) if rsd is None else F.approx_count_distinct("run_id", rsd)
+    return run_days.groupBy("task_key", "day").agg(
+        F.sum("lines").alias("lines"), runs.cast("long").alias("runs_approx")
     )
