@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for jobs whose result plain SQL can state.
+"""Expected-result SQL (DuckDB dialect) for jobs whose result plain SQL can state.
 
 Each ``<job>.sql`` file beside the job modules computes that job's result over the input
 tables registered as views under their own names; tests compare the Spark job with it.
