@@ -318,29 +318,31 @@ def late_lines(log_lines: DataFrame, max_delay_s: float = 3600) -> DataFrame:
 def line_gaps(log_lines: DataFrame) -> DataFrame:
     """Runs with missing line numbers: count missing and the first gap.
 
-    The first gap comes from the distinct numbers of the run: it is the smallest ``k + 1``
-    whose successor is absent, or 0 when 0 itself is absent. One shuffle on (run_id, line_no)
-    makes the numbers distinct, one window pass on run_id finds successors.
+    No step groups a whole run into one task, so a run holding a large share of all lines
+    does not skew: the distinct numbers are keyed by (run_id, line_no); per-run counts are
+    aggregates with partial aggregation; the first gap is the smallest successor ``k + 1``
+    of a present number that is itself absent (an anti-join on the full key), or 0 when 0
+    is absent.
     """
-    from pyspark.sql import Window
-
     nums = log_lines.select(*LINE_KEY).distinct()
-    w = Window.partitionBy("run_id").orderBy("line_no")
-    with_next = nums.withColumn("_next", F.lead("line_no").over(w))
-    gap_start = F.when(
-        F.col("_next").isNotNull() & (F.col("_next") > F.col("line_no") + 1), F.col("line_no") + 1
-    )
-    per_run = with_next.groupBy("run_id").agg(
+    per_run = nums.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("present"),
         F.max("line_no").alias("max_line_no"),
         F.min("line_no").alias("_min"),
-        F.min(gap_start).alias("_gap"),
+    )
+    successors = nums.select("run_id", (F.col("line_no") + 1).alias("line_no"))
+    first_absent = (
+        successors.join(nums, list(LINE_KEY), "left_anti")
+        .groupBy("run_id")
+        .agg(F.min("line_no").alias("_gap"))
     )
     missing = F.col("max_line_no") + 1 - F.col("present")
     first = F.when(F.col("_min") > 0, F.lit(0).cast("long")).otherwise(F.col("_gap"))
-    return per_run.select(
-        "run_id", "present", "max_line_no", missing.alias("missing"), first.alias("first_missing")
-    ).where(F.col("missing") > 0)
+    return (
+        per_run.where(missing > 0)
+        .join(first_absent, "run_id", "left")
+        .select("run_id", "present", "max_line_no", missing.alias("missing"), first.alias("first_missing"))
+    )
 
 
 def orphans(task_runs: DataFrame, log_lines: DataFrame, log_files: DataFrame) -> DataFrame:

@@ -199,9 +199,11 @@ def exit_codes(task_runs: DataFrame) -> DataFrame:
 def concurrency_peak(task_runs: DataFrame) -> DataFrame:
     """Per host: the most runs covering one instant, and the earliest instant it happens.
 
-    A sweep over start (+1) and end (-1) events per host; at equal instants ends come first,
-    because intervals are half-open. The running sum is a window partitioned by host, so
-    each host's events are ordered within one task.
+    A sweep over start (+1) and end (-1) events; at one instant all deltas are summed first,
+    which makes intervals half-open (a run ending when another starts does not overlap it).
+    The running level is computed per (host, UTC day) plus the level carried in from the
+    host's earlier days, so even a host with a large share of all runs is spread over one
+    task per day instead of one task in all.
     """
     s = run_state(task_runs).where(
         F.col("hostname").isNotNull() & (F.col("ended_at") > F.col("started_at"))
@@ -209,9 +211,19 @@ def concurrency_peak(task_runs: DataFrame) -> DataFrame:
     events = s.select("hostname", F.col("started_at").alias("at"), F.lit(1).alias("delta")).unionByName(
         s.select("hostname", F.col("ended_at").alias("at"), F.lit(-1).alias("delta"))
     )
-    per_instant = events.groupBy("hostname", "at").agg(F.sum("delta").alias("delta"))
-    w = Window.partitionBy("hostname").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    running = per_instant.withColumn("level", F.sum("delta").over(w))
+    per_instant = events.groupBy("hostname", "at").agg(F.sum("delta").alias("delta")).withColumn(
+        "day", logs.utc_day(F.col("at"))
+    )
+    by_day = Window.partitionBy("hostname").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (
+        per_instant.groupBy("hostname", "day")
+        .agg(F.sum("delta").alias("_d"))
+        .select("hostname", "day", F.coalesce(F.sum("_d").over(by_day), F.lit(0)).alias("carry"))
+    )
+    within = Window.partitionBy("hostname", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    running = per_instant.join(carry, ["hostname", "day"]).withColumn(
+        "level", F.col("carry") + F.sum("delta").over(within)
+    )
     return running.groupBy("hostname").agg(
         F.max("level").alias("peak"),
         F.min_by("at", F.struct((-F.col("level")).alias("l"), "at")).alias("peak_at"),
