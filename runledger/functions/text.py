@@ -111,6 +111,25 @@ def bad_byte_count(raw: Column, encoding: Column) -> Column:
     )
 
 
+FAMILIES = ("utf8", "latin1", "ascii")
+
+
+def family(encoding: Column) -> Column:
+    """'utf8', 'latin1' or 'ascii' for the encodings decoded JVM-side, else null."""
+    enc = _normalised(encoding)
+    return (
+        F.when(enc.isin(*UTF8_NAMES), "utf8")
+        .when(enc.isin(*LATIN1_NAMES), "latin1")
+        .when(enc.isin(*ASCII_NAMES), "ascii")
+    )
+
+
+def decode_as(raw: Column, fam: str) -> Column:
+    """``raw`` decoded as if its encoding were the given family (see :func:`decode`)."""
+    name = {"utf8": "utf-8", "latin1": "latin-1", "ascii": "ascii"}[fam]
+    return decode(raw, F.lit(name))
+
+
 def error_signature(line: Column, width: int = 200) -> Column:
     """Line shape: every maximal run of ASCII digits becomes '#', then the first ``width`` chars."""
     return F.substring(F.regexp_replace(line, "[0-9]+", "#"), 1, width)

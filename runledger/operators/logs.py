@@ -213,6 +213,104 @@ def last_match_by_task(
     )
 
 
+def known_families(task_defs: DataFrame) -> bool:
+    """True when every configured encoding is one of the JVM-decoded families.
+
+    Reads the distinct encodings of the task configuration (a handful of values).
+    """
+    rows = task_defs.select(text.family(F.col("output_encoding")).alias("f")).distinct().collect()
+    return all(r.f is not None for r in rows)
+
+
+def _per_family(lines: DataFrame, keyword: str, aggs) -> DataFrame:
+    """Per run, ``aggs(line, hit, family)`` evaluated for each encoding family.
+
+    Every line is decoded under each family JVM-side, so no line needs its run's encoding:
+    the per-run aggregates (partial aggregation, one row per run per task) are computed
+    before any join, and only they meet the run metadata.
+    """
+    cols = []
+    for fam in text.FAMILIES:
+        line = text.rstrip(text.decode_as(F.col("raw"), fam))
+        cols.extend(aggs(line, text.contains_literal(line, keyword), fam))
+    return lines.groupBy("run_id").agg(*cols)
+
+
+def _pick(per_run: DataFrame, task_runs: DataFrame, task_defs: DataFrame, names: list[str]) -> DataFrame:
+    """Choose each run's family columns by its task's encoding (utf-8 for unreported runs)."""
+    defs = task_defs.select("task_key", text.family(F.col("output_encoding")).alias("_fam"))
+    fams = run_tasks(task_runs).join(defs, "task_key", "left").select("run_id", "_fam")
+    out = per_run.join(fams, "run_id", "left").withColumn("_fam", F.coalesce("_fam", F.lit("utf8")))
+
+    def chosen(name):
+        expr = F.col(f"{name}_utf8")
+        for fam in ("latin1", "ascii"):
+            expr = F.when(F.col("_fam") == fam, F.col(f"{name}_{fam}")).otherwise(expr)
+        return expr.alias(name)
+
+    return out.select("run_id", *[chosen(n) for n in names])
+
+
+def may_match(raw: Column, test) -> Column:
+    """A JVM-only superset of "``test(line)`` holds for the line under its run's encoding".
+
+    Pure-ASCII bytes decode to the same text in every supported encoding, so they are
+    tested directly; Latin-1 is decoded JVM-side; any other line (non-ASCII in UTF-8 or
+    ASCII runs) is kept as a candidate for the exact test after the join.
+    """
+    as_text = raw.cast("string")
+    ascii_only = F.is_valid_utf8(as_text) & (F.length(as_text) == F.octet_length(raw))
+    latin1 = text.rstrip(F.decode(raw, "ISO-8859-1"))
+    return ~ascii_only | test(text.rstrip(as_text)) | test(latin1)
+
+
+def matching_lines(lines: DataFrame, info: DataFrame, test, known: bool = True) -> DataFrame:
+    """Decoded, stripped lines for which ``test(line)`` holds.
+
+    When every encoding is a known family, lines that fail the test under all families are
+    dropped before the join with the run metadata, so only candidate lines take part in it.
+    """
+    if known:
+        lines = lines.where(may_match(F.col("raw"), test))
+    return decoded(lines, info).where(test(F.col("line")))
+
+
+def last_match_lines(log_lines: DataFrame, task_runs: DataFrame, task_defs: DataFrame, keyword: str) -> DataFrame:
+    """Per streamed run: last de-duplicated line containing ``keyword`` ('' when none)."""
+    if not known_families(task_defs):
+        return last_match(stream_lines(log_lines, run_info(task_runs, task_defs)), keyword)
+
+    def aggs(line, hit, fam):
+        return [F.max_by(line, F.when(hit, F.col("line_no"))).alias(f"output_{fam}")]
+
+    per_run = _per_family(first_copies(log_lines), keyword, aggs)
+    picked = _pick(per_run, task_runs, task_defs, ["output"])
+    return picked.select("run_id", F.coalesce("output", F.lit("")).alias("output"))
+
+
+def match_counts_lines(log_lines: DataFrame, task_runs: DataFrame, task_defs: DataFrame, keyword: str) -> DataFrame:
+    """Per streamed run: lines, matching lines, first and last matching line_no."""
+    if not known_families(task_defs):
+        return match_counts(stream_lines(log_lines, run_info(task_runs, task_defs)), keyword)
+
+    def aggs(line, hit, fam):
+        no = F.when(hit, F.col("line_no"))
+        return [
+            F.count(no).alias(f"matches_{fam}"),
+            F.min(no).alias(f"first_match_{fam}"),
+            F.max(no).alias(f"last_match_{fam}"),
+        ]
+
+    first = first_copies(log_lines)
+    per_run = _per_family(first, keyword, aggs).join(
+        first.groupBy("run_id").agg(F.count(F.lit(1)).alias("lines")), "run_id"
+    )
+    picked = _pick(per_run, task_runs, task_defs, ["matches", "first_match", "last_match"])
+    return picked.join(per_run.select("run_id", "lines"), "run_id").select(
+        "run_id", "lines", "matches", "first_match", "last_match"
+    )
+
+
 def match_counts(lines: DataFrame, keyword: str) -> DataFrame:
     """Per run: lines, matching lines, first and last matching line_no."""
     hit = text.contains_literal(F.col("line"), keyword)
@@ -225,17 +323,24 @@ def match_counts(lines: DataFrame, keyword: str) -> DataFrame:
     )
 
 
-def tail(lines: DataFrame, n: int = 20) -> DataFrame:
+def tail(lines: DataFrame, n: int = 20, spread: int = 16) -> DataFrame:
     """The ``n`` lines with the greatest line_no of every run, numbered from the end.
 
-    The window ranks lines within their run only, so each task holds one run's lines at a time
-    and Spark's window group limit discards all but ``n`` rows per run before sorting.
+    Two ranking passes keep a very large run from landing in one task: first the top ``n``
+    per (run, hash bucket of line_no) over ``spread`` buckets, then the top ``n`` per run
+    among at most ``n * spread`` survivors. The run's true top ``n`` survive the first pass
+    because each of them is among the top ``n`` of its own bucket.
     """
     from pyspark.sql import Window
 
-    w = Window.partitionBy("run_id").orderBy(F.col("line_no").desc())
+    # the explicit shuffle on (run, bucket) is what spreads a large run; input that arrives
+    # partitioned by run alone would otherwise already satisfy the first window
+    salted = lines.withColumn("_b", F.pmod(F.xxhash64("line_no"), F.lit(spread))).repartition("run_id", "_b")
+    local = Window.partitionBy("run_id", "_b").orderBy(F.col("line_no").desc())
+    survivors = salted.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= n)
+    final = Window.partitionBy("run_id").orderBy(F.col("line_no").desc())
     return (
-        lines.withColumn("_r", F.row_number().over(w))
+        survivors.withColumn("_r", F.row_number().over(final))
         .where(F.col("_r") <= n)
         .select("run_id", "line_no", (F.col("_r") - 1).cast("int").alias("from_end"), "line")
     )

@@ -63,15 +63,13 @@ def heavy_hitters(df: DataFrame, column: str, k: int = 20, capacity: int = 2000)
     """
     partial = df.select(column).mapInPandas(_summarise(column, capacity), "value string, n long")
     summed = partial.groupBy("value").agg(F.sum("n").alias("n"))
-    # the (capacity+1)-th largest summed counter, from at most capacity+1 rows
-    cut_rows = summed.orderBy(F.col("n").desc()).limit(capacity + 1).collect()
-    cut = cut_rows[capacity].n if len(cut_rows) > capacity else 0
-    return (
-        summed.select(F.col("value").alias(column), (F.col("n") - F.lit(cut)).alias("lines_approx"))
-        .where(F.col("lines_approx") > 0)
-        .orderBy(F.col("lines_approx").desc(), F.col(column).asc())
-        .limit(k)
-    )
+    # The largest capacity+1 summed counters hold the answer: the top k (k <= capacity) and
+    # the (capacity+1)-th value that every estimate is reduced by. One job, bounded rows.
+    top = summed.orderBy(F.col("n").desc(), F.col("value").asc()).limit(capacity + 1).collect()
+    cut = top[capacity].n if len(top) > capacity else 0
+    rows = [(r.value, r.n - cut) for r in top[: min(k, capacity)] if r.n - cut > 0]
+    spark = df.sparkSession
+    return spark.createDataFrame(rows, f"{column} string, lines_approx bigint")
 
 
 def distinct_runs_daily(log_lines: DataFrame, task_runs: DataFrame, rsd: float | None = None) -> DataFrame:

@@ -46,12 +46,20 @@ def log_rstrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_keyword_filter(spark: SparkSession, folder: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """De-duplicated lines containing ``keyword`` after decoding and stripping."""
-    return logs.keyword_lines(_stream_lines(spark, folder), keyword).select("run_id", "line_no", "line")
+    lines, runs, defs = _t(spark, folder, "log_lines", "task_runs", "task_defs")
+    found = logs.matching_lines(
+        logs.first_copies(lines),
+        logs.run_info(runs, defs),
+        lambda line: text.contains_literal(line, keyword),
+        logs.known_families(defs),
+    )
+    return found.select("run_id", "line_no", "line")
 
 
 def log_last_match_lines(spark: SparkSession, folder: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """Per streamed run: the last line containing ``keyword`` ('' when none)."""
-    return logs.last_match(_stream_lines(spark, folder), keyword)
+    lines, runs, defs = _t(spark, folder, "log_lines", "task_runs", "task_defs")
+    return logs.last_match_lines(lines, runs, defs, keyword)
 
 
 def log_files_to_lines(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
@@ -95,7 +103,8 @@ def log_line_dedup(spark: SparkSession, folder: str, out_path: str | None = None
 
 def log_match_counts(spark: SparkSession, folder: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """Per run: lines, matching lines, first and last matching line_no."""
-    return logs.match_counts(_stream_lines(spark, folder), keyword)
+    lines, runs, defs = _t(spark, folder, "log_lines", "task_runs", "task_defs")
+    return logs.match_counts_lines(lines, runs, defs, keyword)
 
 
 def log_invalid_bytes(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,17 +157,18 @@ def log_error_signatures(spark: SparkSession, folder: str, k: int = 20) -> DataF
 
     runs, defs, lines = _t(spark, folder, "task_runs", "task_defs", "log_lines")
     failed = runs_ops.with_status(runs_ops.run_state(runs), defs).where(F.col("status") == "failed")
-    stream = logs.stream_lines(lines.join(failed.select("run_id"), "run_id", "left_semi"), logs.run_info(runs, defs))
-    return sketches.top_signatures(stream, k)
+    errors = logs.matching_lines(
+        logs.first_copies(lines), logs.run_info(runs, defs), text.mentions_error, logs.known_families(defs)
+    )
+    return sketches.top_signatures(errors.join(failed.select("run_id"), "run_id", "left_semi"), k)
 
 
 def log_error_signatures_approx(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """Approximate top-``k`` error signatures over all stored lines, in bounded memory."""
-    (lines,) = _t(spark, folder, "log_lines")
-    decoded = logs.decoded(lines, _info(spark, folder))
-    errors = decoded.where(text.mentions_error(F.col("line"))).select(
-        text.error_signature(F.col("line")).alias("signature")
-    )
+    lines, runs, defs = _t(spark, folder, "log_lines", "task_runs", "task_defs")
+    errors = logs.matching_lines(
+        lines, logs.run_info(runs, defs), text.mentions_error, logs.known_families(defs)
+    ).select(text.error_signature(F.col("line")).alias("signature"))
     return sketches.heavy_hitters(errors, "signature", k)
 
 

@@ -88,3 +88,21 @@ def test_invalid_bytes(spark, scale):
             want[run] = (e, lines + 1, total + bad)
     got = {r.run_id: (r.encoding, r.bad_lines, r.bad_bytes) for r in logs.log_invalid_bytes(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_tail_of_failed_runs(spark, scale):
+    from runledger.operators import runs as ops
+    from runledger.sources.tables import read_table
+
+    folder = data_dir(scale)
+    r, d = read_table(spark, folder, "task_runs"), read_table(spark, folder, "task_defs")
+    failed = {x.run_id for x in ops.with_status(ops.run_state(r), d).collect() if x.status == "failed"}
+    files, streams = bf.file_lines(folder), bf.stream_lines(folder)
+    want = set()
+    for run in failed:
+        lines = files.get(run, streams.get(run, {}))
+        for i, no in enumerate(sorted(lines, reverse=True)[:5]):
+            want.add((run, no, i, lines[no]))
+    got = {tuple(x) for x in logs.log_tail(spark, folder, 5).collect()}
+    assert got == want
