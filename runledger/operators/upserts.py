@@ -98,8 +98,10 @@ def replace_buckets(df: DataFrame, path: str, touched: Sequence[int], buckets: i
     for field in df.schema.fields:
         markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
     out = df.withColumn(BUCKET, bucket_of(F.col("run_id"), buckets)).unionByName(markers)
+    # tables with one row per line spread a bucket's rows over tasks by line number
+    spread = ["line_no"] if "line_no" in df.columns else []
     (
-        out.repartition(BUCKET)
+        out.repartition(BUCKET, *spread)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
