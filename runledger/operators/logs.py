@@ -139,7 +139,7 @@ def chosen_files(log_files: DataFrame) -> DataFrame:
     )
 
 
-def split_lines(files: DataFrame, info: DataFrame) -> DataFrame:
+def split_lines(files: DataFrame, info: DataFrame, strip: bool = True) -> DataFrame:
     """Split each file's content into decoded, right-stripped lines numbered from 0.
 
     LF only separates lines; a final LF starts no further line; empty content has no lines.
@@ -154,7 +154,11 @@ def split_lines(files: DataFrame, info: DataFrame) -> DataFrame:
         "keyword",
         F.posexplode(F.split(body, "\n", -1)).alias("line_no", "raw_line"),
     ).select(
-        "run_id", "task_key", "keyword", F.col("line_no").cast("long"), text.rstrip(F.col("raw_line")).alias("line")
+        "run_id",
+        "task_key",
+        "keyword",
+        F.col("line_no").cast("long"),
+        (text.rstrip(F.col("raw_line")) if strip else F.col("raw_line")).alias("line"),
     )
 
 

@@ -17,6 +17,22 @@ def table_count(spark: SparkSession, folder: str, name: str = "log_lines") -> Da
     return counts.count_table(spark, name)
 
 
+def catalog_scan(spark: SparkSession, folder: str, name: str = "nation") -> DataFrame:
+    """A table resolved by name through the catalog, as every count reads it."""
+    register_folder(spark, folder)
+    df, reason = counts.resolve_table(spark, name)
+    if df is None:
+        raise ValueError(f"{name} cannot be read as a table: {reason}")
+    return df
+
+
+def counts_from_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Count records of every table of the folder, turned into a relation with a fixed schema."""
+    names = register_folder(spark, folder)
+    records = counts.count_records(spark, names)
+    return spark.createDataFrame([(n, c) for _, n, c, _ in records], counts.COUNT_SCHEMA)
+
+
 def multi_table_counts(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> DataFrame:
     """One count record per name (default: every table of the folder)."""
     registered = register_folder(spark, folder)

@@ -62,6 +62,14 @@ def log_last_match_lines(spark: SparkSession, folder: str, keyword: str = DEFAUL
     return logs.last_match_lines(lines, runs, defs, keyword)
 
 
+def log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's chosen collected file split into decoded lines (not stripped), numbered from 0."""
+    (files,) = _t(spark, folder, "log_files")
+    return logs.split_lines(logs.chosen_files(files), _info(spark, folder), strip=False).select(
+        "run_id", "line_no", F.col("line").alias("text")
+    )
+
+
 def log_files_to_lines(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Split each run's chosen collected file into lines and write the line table (Parquet)."""
     (files,) = _t(spark, folder, "log_files")
