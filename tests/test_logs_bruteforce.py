@@ -106,3 +106,25 @@ def test_tail_of_failed_runs(spark, scale):
             want.add((run, no, i, lines[no]))
     got = {tuple(x) for x in logs.log_tail(spark, folder, 5).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_split_lines_keep_whitespace(spark, scale):
+    folder = data_dir(scale)
+    enc = bf.run_encodings(folder)
+    files = bf.load(folder, "log_files")
+    chosen: dict = {}
+    for r in files.itertuples(index=False):
+        c = bytes(r.content)
+        cand = (r.collected_at, len(c), c)
+        if r.run_id not in chosen or cand > chosen[r.run_id]:
+            chosen[int(r.run_id)] = cand
+    want = set()
+    for run, (_, _, content) in chosen.items():
+        parts = content.split(b"\n")
+        if content.endswith(b"\n"):
+            parts = parts[:-1]
+        for i, b in enumerate(parts if content else []):
+            want.add((run, i, bf.decode(b, enc.get(run, "utf-8"))))
+    got = {tuple(x) for x in logs.log_lines(spark, folder).collect()}
+    assert got == want
