@@ -52,9 +52,6 @@ def count_audit(
     return snapshot.select(*SNAPSHOT_COLUMNS)
 
 
-REQUEST_ROW_SCHEMA = "request_id bigint, position int, table_name string, count bigint, insert_ts timestamp"
-
-
 def request_validation(requests: DataFrame) -> DataFrame:
     """Per request: list length, blank elements, repeated non-blank elements, accepted flag."""
     names = F.col("table_names")

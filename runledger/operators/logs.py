@@ -180,11 +180,6 @@ def run_lines(log_lines: DataFrame, log_files: DataFrame, info: DataFrame) -> Da
 # ---------------------------------------------------------------- searches
 
 
-def keyword_lines(lines: DataFrame, keyword: str) -> DataFrame:
-    """Lines whose stripped text contains ``keyword`` literally."""
-    return lines.where(text.contains_literal(F.col("line"), keyword))
-
-
 def last_match(lines: DataFrame, keyword: str | Column) -> DataFrame:
     """Per run: the matching line with the greatest line_no, '' when none matches.
 

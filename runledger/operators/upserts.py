@@ -28,11 +28,10 @@ def bucket_of(run_id, buckets: int):
     return F.pmod(F.xxhash64(run_id), F.lit(buckets)).cast("int")
 
 
-def existing(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def existing(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None when nothing was written there yet."""
     try:
-        reader = spark.read.schema(f"{schema}, {BUCKET} int") if schema else spark.read
-        return reader.parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
 
