@@ -171,7 +171,9 @@ def run_lines(log_lines: DataFrame, log_files: DataFrame, info: DataFrame) -> Da
     """A run's lines: its chosen collected file when it has one, else its streamed lines."""
     from_files = file_lines(log_files, info)
     has_file = log_files.select("run_id").distinct()
-    streamed = stream_lines(log_lines.join(has_file, "run_id", "left_anti"), info).select(
+    # de-duplicate first (shuffle on the line key), then the anti-join and the metadata join
+    # share one shuffle on run_id
+    streamed = decoded(first_copies(log_lines).join(has_file, "run_id", "left_anti"), info).select(
         "run_id", "task_key", "keyword", "line_no", "line"
     )
     return from_files.unionByName(streamed)
