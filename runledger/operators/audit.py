@@ -160,7 +160,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.getOrCreate()
     written = count_audit(spark, args.tables, args.target, max_workers=args.workers)
     for row in written.collect():
-        print(f"{row.table_name}\t{row.count}\t{row.insert_ts.isoformat()}")
+        print(f"{row.table_name}\t{row['count']}\t{row.insert_ts.isoformat()}")
 
 
 if __name__ == "__main__":

@@ -144,3 +144,12 @@ def test_insert_ts_is_taken_once(spark, tables):
     target = _control(spark, None)
     audit.count_audit(spark, [dup, empty, "missing"], target)
     assert spark.read.table(target).select("insert_ts").distinct().count() == 1
+
+
+def test_command_line_audit(spark, tables, capsys):
+    dup, empty, _ = tables
+    target = _control(spark, None)
+    audit.main(["-t", dup, empty, "missing_table", "--target", target, "--workers", "2"])
+    assert _contents(spark, target) == sorted([(dup, 3), (empty, 0), ("missing_table", 0)])
+    printed = capsys.readouterr().out.strip().splitlines()
+    assert [line.split("\t")[:2] for line in printed] == [[dup, "3"], [empty, "0"], ["missing_table", "0"]]
