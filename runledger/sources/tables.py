@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The audit workload's own tables.
 AUDIT_TABLES = (
@@ -23,9 +25,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def parquet_names(folder: str) -> list[str]:
-    """Names of the ``*.parquet`` tables stored in a local or mounted folder."""
-    return sorted(f[: -len(".parquet")] for f in os.listdir(folder) if f.endswith(".parquet"))
+def parquet_names(folder: str, spark: SparkSession | None = None) -> list[str]:
+    """Names of the ``<name>.parquet`` tables (files or folders of part files) in ``folder``.
+
+    Local and mounted folders are listed directly; other file systems (HDFS, object stores)
+    are listed through Spark's file source, reading no file contents.
+    """
+    if os.path.isdir(folder) or spark is None:
+        return sorted(f[: -len(".parquet")] for f in os.listdir(folder) if f.endswith(".parquet"))
+    base = folder.rstrip("/").split("/")[-1]
+    paths = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .select(F.regexp_extract("path", f"/{re.escape(base)}/([^/]+)\\.parquet(/|$)", 1).alias("name"))
+        .where(F.col("name") != "")
+        .distinct()
+        .collect()
+    )
+    return sorted(r.name for r in paths)
 
 
 # (session, table name) -> location of the external tables this process registered
@@ -40,7 +58,7 @@ def register_folder(spark: SparkSession, folder: str, names: list[str] | None =
     A name already taken by an external table is re-pointed to the folder; a managed table
     of that name is never dropped, and raises instead.
     """
-    names = parquet_names(folder) if names is None else list(names)
+    names = parquet_names(folder, spark) if names is None else list(names)
     path = folder.rstrip("/")
     session_key = id(spark.sparkContext)
     for name in names:
