@@ -169,7 +169,7 @@ def _decoded(batches: Iterable[pa.RecordBatch], ranks) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays([doc_id, data], names=["doc_id", "data"])
 
 
-def _round_trip(batches: Iterable[pa.RecordBatch], ranks) -> Iterator[pa.RecordBatch]:
+def _round_trip(batches: Iterable[pa.RecordBatch], ranks, with_ids: bool) -> Iterator[pa.RecordBatch]:
     merger = _Merger(ranks.value)
     for batch in batches:
         for begin, end in _some_texts(batch.column("text"), 3 * _TOKENS_AT_ONCE):
@@ -181,6 +181,8 @@ def _round_trip(batches: Iterable[pa.RecordBatch], ranks) -> Iterator[pa.RecordB
                 "ids_sha256": [hashlib.sha256(x).hexdigest() for x in ids],
                 "decoded_sha256": [hashlib.sha256(x).hexdigest() for x in data],
             }
+            if with_ids:
+                columns["ids"] = pa.array(ids, pa.binary())
             yield pa.RecordBatch.from_pydict(columns)
 
 
@@ -203,13 +205,15 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(partial(_decoded, ranks=shared), "doc_id long, data binary")
 
 
-def round_trip(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> DataFrame:
-    """Encode every text and decode its ids in one pass, returning only sizes and SHA-256 digests.
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", with_ids: bool = False) -> DataFrame:
+    """Encode every text and decode its ids again in one pass.
 
     Columns: doc_id, n_tokens, ids_sha256 (of the ids as :func:`encode` gives them) and
-    decoded_sha256. Nulls are treated as by :func:`encode`.
+    decoded_sha256 (which equals the text's own if the round trip is exact), then, on request,
+    the ids themselves. Nulls are treated as by :func:`encode`.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids binary" * with_ids
     return docs.select("doc_id", F.col(text_col).alias("text")).mapInArrow(
-        partial(_round_trip, ranks=shared), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+        partial(_round_trip, ranks=shared, with_ids=with_ids), schema
     )

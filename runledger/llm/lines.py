@@ -21,13 +21,15 @@ def line_key(line: Column) -> Column:
     return F.translate(F.btrim(line, F.lit(_SPACES)), _UPPER, _LOWER)
 
 
-def drop_common_lines(docs: DataFrame, text_col: str = "text", min_chars: int = 40, min_docs: int = 5) -> DataFrame:
+def drop_common_lines(
+    docs: DataFrame, text_col: str = "text", min_chars: int = 40, min_docs: int = 5, keep: list[str] | None = None
+) -> DataFrame:
     """Drop lines whose key many documents hold, except in the document with the largest id.
 
     A key counts if it has at least ``min_chars`` characters and occurs in at least ``min_docs``
     documents. The last document holding it keeps all its lines with that key. Returns doc_id,
     n_lines (before), n_dropped, kept_text (other lines in their order, joined by a line feed)
-    and its SHA-256.
+    and its SHA-256, after the struct ``document`` with the columns named in ``keep``, if any.
 
     Only two hashes of each line are shuffled, never its text. Copies are first reduced to one
     row per key and document, so that a line found everywhere is counted by many tasks.
@@ -35,7 +37,8 @@ def drop_common_lines(docs: DataFrame, text_col: str = "text", min_chars: int =
     Documents without an id keep all lines and aren't counted; repeated rows of a document count
     as one. Other columns are ignored.
     """
-    texts = docs.select("doc_id", split_lines(F.col(text_col)).alias("lines"))
+    carried = [F.struct(*keep).alias("document")] if keep else []
+    texts = docs.select("doc_id", *carried, split_lines(F.col(text_col)).alias("lines"))
     keys = (
         texts.where("doc_id IS NOT NULL")
         .select("doc_id", F.posexplode("lines").alias("position", "line"))
@@ -59,11 +62,13 @@ def drop_common_lines(docs: DataFrame, text_col: str = "text", min_chars: int =
         .groupBy("doc_id")
         .agg(F.collect_set("position").alias("dropped"))
     )
+    carried = ["document"] if keep else []
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.coalesce("dropped", F.array().cast("array<int>")))
     return (
         texts.join(dropped, "doc_id", "left")
-        .select("doc_id", "lines", kept.alias("kept"))
+        .select("doc_id", *carried, "lines", kept.alias("kept"))
         .select(
+            *carried,
             "doc_id",
             F.size("lines").cast("long").alias("n_lines"),
             (F.size("lines") - F.size("kept")).cast("long").alias("n_dropped"),

@@ -64,7 +64,7 @@ class QualityModel:
     prior: float
 
     def bins(self, features: np.ndarray) -> np.ndarray:
-        own = [np.searchsorted(edges, column, side="right") for edges, column in zip(self.edges, features.T, strict=True)]
+        own = [np.searchsorted(edges, column) for edges, column in zip(self.edges, features.T, strict=True)]
         return np.column_stack(own) + np.arange(len(self.edges)) * _BINS
 
     def score(self, features: np.ndarray) -> np.ndarray:
@@ -147,16 +147,14 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, text_col: str = "text"
 
 def _scored(batches: Iterable[pa.RecordBatch], model: QualityModel) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        columns = dict(zip(batch.schema.names, batch.columns, strict=True))
-        score = pa.array(model.score(text_features(columns.pop("_text"))))
-        yield pa.RecordBatch.from_arrays([*columns.values(), score], names=[*columns, "_score"])
+        score = pa.array(model.score(text_features(batch.column("text"))))
+        yield pa.RecordBatch.from_arrays([batch.column("document"), score], names=["document", "score"])
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """The columns ``keep`` (doc_id) of every document and _score, from 0 (bad) to 1 (good text).
+    """Each document's columns named in ``keep`` (doc_id), as the struct ``document``, and its score.
 
-    Only the text decides; null texts score as empty ones.
+    Scores go from 0 (bad) to 1 (good text). Only the text decides; null texts score as empty ones.
     """
-    kept = docs.select(*(keep or ["doc_id"]), F.col(text_col).alias("_text"))
-    schema = kept.drop("_text").schema.add("_score", "double")
-    return kept.mapInArrow(partial(_scored, model=model), schema)
+    rows = docs.select(F.struct(*(keep or ["doc_id"])).alias("document"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(partial(_scored, model=model), rows.select("document").schema.add("score", "double"))

@@ -4,10 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.llm import byte_bpe, lines, passages, quality_model, quality_rules, shards, substrings
+from runledger.llm import (
+    byte_bpe,
+    contamination,
+    lines,
+    near_duplicates,
+    passages,
+    quality_model,
+    quality_rules,
+    shards,
+    substrings,
+    web_archives,
+)
 from runledger.sources.tables import read_table
 
 GOOD = 0.7  # score from which a document counts as good
@@ -39,7 +50,7 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.apply_quality_rules(read_table(spark, folder, "documents")).drop("clean_text")
 
 
-def held_out() -> F.Column:
+def held_out() -> Column:
     """The quarter of documents whose labels no model may learn from."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
 
@@ -48,9 +59,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for each document, from a model fitted without the held-out quarter."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     model = quality_model.fit_quality_model(docs.where(~held_out()), labels.where(~held_out()))
-    return quality_model.score_quality(docs, model).select(
-        "doc_id", held_out().alias("held_out"), F.col("_score").alias("score"), (F.col("_score") >= GOOD).cast("int").alias("predicted")
-    )
+    scored = quality_model.score_quality(docs, model).select("document.doc_id", "score")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
 
 
 def even_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,3 +72,31 @@ def even_shards(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without 20-word passages that also start earlier."""
     return passages.remove_repeated_passages(read_table(spark, folder, "documents")).drop("kept_text")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates, of which the first document is kept."""
+    return near_duplicates.link_near_duplicates(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and how much of it."""
+    return contamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def page_number(record: str) -> Column:
+    """The page that a record's id was made for."""
+    return F.nullif(F.regexp_extract(record, "([0-9-]*)$", 1), F.lit("")).cast("long")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page as read back from the ZIP packages it was archived in."""
+    records = web_archives.read_archives(web_archives.write_archives(read_table(spark, folder, "pages")))
+    return records.select(
+        page_number("record_id").alias("page_id"),
+        F.col("payload_length").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        page_number("refers_to").alias("refers_to"),
+        "target_uri",
+    )
