@@ -7,7 +7,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from runledger.llm import fingerprints as fp
@@ -104,8 +105,13 @@ def _confirmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _least_common(total: Column) -> Column:
+    """What two similar sets of ``total`` shingles must have in common."""
+    return LIKE / (1 + LIKE) * total - 1e-6
+
+
 def _undecided(members: DataFrame) -> DataFrame:
-    """Members of buckets that still hold several components, with what is known of their bucket."""
+    """Members of buckets that hold several components, if they can be similar to the smallest one."""
     buckets = members.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("root").alias("low"),
@@ -113,36 +119,45 @@ def _undecided(members: DataFrame) -> DataFrame:
         F.min("node").alias("first"),
         F.min("size").alias("least_size"),
     )
-    return salted_join(members, buckets.where("low != high").drop("low", "high"), ["bucket"], "node")
+    members = salted_join(members, buckets.where("low != high").drop("low", "high"), ["bucket"], "node")
+    return members.where(F.col("left") >= _least_common(F.col("size") + F.col("least_size")))
 
 
-def _linkable(members: DataFrame, contents: DataFrame) -> DataFrame:
-    """The members that can still be similar to another one.
+def _by_rare_shingles(members: DataFrame, contents: DataFrame) -> DataFrame:
+    """New buckets for the undecided sets: one for each rare shingle that several of them hold.
 
-    Two similar sets have 3/7 of their total size in common, so a set needs as many shingles that
-    any other undecided set holds too. Sets with more edits than that leave without being paired.
+    Shingles are ordered by how many of these sets hold them. Two similar sets have 3/7 of their
+    total size in common, so the first shingle they share, in that order, has as many behind it
+    in both; ``left`` is that number. A set with many edits has its own rare shingles first, and
+    meets only sets with the same edits instead of every copy of the text it was made from.
     """
-    nodes = members.select("node").distinct()
-    single = contents.join(nodes, "node").mapInArrow(_single_shingles, "node long, shingle long")
-    common = single.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
-    shared = salted_join(single, common, ["shingle"], "node").groupBy("node").agg(F.count(F.lit(1)).alias("shared"))
-    enough = F.col("shared") >= LIKE / (1 + LIKE) * (F.col("size") + F.col("least_size")) - 1e-6
-    return members.join(shared, "node").where(enough).drop("shared", "n", "first", "least_size")
+    nodes = members.select("node", "size", "root").distinct()
+    single = contents.join(nodes.select("node"), "node").mapInArrow(_single_shingles, "node long, bucket long")
+    held = single.groupBy("bucket").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
+    rarest_first = W.partitionBy("node").orderBy(F.coalesce("held", F.lit(1)), "bucket")
+    ranked = salted_join(single, held, ["bucket"], "node", "left").withColumn("rank", F.row_number().over(rarest_first))
+    return (
+        ranked.join(nodes, "node")
+        .withColumn("left", F.col("size") - F.col("rank") + 1)
+        .where((F.col("held") > 1) & (F.col("left") >= _least_common(F.col("size") * (1 + LIKE))))
+        .select("bucket", "node", "size", "root", "left")
+    )
 
 
 def _pairs(members: DataFrame) -> DataFrame:
     """Star-shaped candidate pairs: each centre with its bucket's members from other components.
 
-    Pairs whose sizes rule out the similarity are left out.
+    Pairs are left out if their sizes, or what is left of them in the order of rare shingles, rule
+    out the similarity.
     """
     centres = members.where("centre").select(
-        "bucket", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("size").alias("size_a")
+        "bucket", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("size").alias("size_a"), F.col("left").alias("left_a")
     )
     salts = F.sequence(F.lit(0), F.lit(_SALTS - 1))
     spread = members.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(_SALTS)).cast("int"))
     return (
         spread.join(centres.withColumn("salt", F.explode(salts)), ["bucket", "salt"])
-        .where((F.col("root") != F.col("root_a")) & (F.least("size", "size_a") >= LIKE * F.greatest("size", "size_a")))
+        .where((F.col("root") != F.col("root_a")) & (F.least("left", "left_a") >= _least_common(F.col("size") + F.col("size_a"))))
         .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
         .distinct()
     )
@@ -158,9 +173,11 @@ def link_near_duplicates(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     Equal sets are one node. Nodes that share a band of their signatures meet in a bucket. In
     each round, every bucket that still holds several components pairs a few centres with its
-    members from other components, and the full sets decide. Later rounds take four times as
-    many centres, and none twice, until every bucket is one component or all its centres are
-    spent: pairs are never capped, yet a bucket of copies costs one star instead of all pairs.
+    members from other components, and the full sets decide. After the first round, sets that are
+    still undecided meet by their rare shingles instead, which loses none of their links and
+    separates heavily edited copies. Each round takes 64 times as many centres, and none twice,
+    until every bucket is one component or all its centres are spent: pairs are never capped, yet
+    a bucket of copies costs one star instead of all pairs.
     """
     texts = docs.select("doc_id", F.col(text_col).alias("text"))
     signed = stored(texts.mapInArrow(_signed, "doc_id long, n_shingles long, set_id long, bands array<long>"), "signatures")
@@ -173,7 +190,7 @@ def link_near_duplicates(docs: DataFrame, text_col: str = "text") -> DataFrame:
     single = sets.select("node", "size", F.explode("bands").alias("bucket"))
     shared = single.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     members = stored(salted_join(single, shared, ["bucket"], "node"), "bucket-members")
-    members = members.withColumn("root", F.col("node"))
+    members = members.withColumns({"root": F.col("node"), "left": F.col("size")})
     nodes = members.select("node").distinct()
     contents = texts.join(nodes, texts.doc_id == nodes.node).select("node", "text").mapInArrow(_set_rows, "node long, shingles binary")
     contents = stored(contents.dropDuplicates(["node"]), "shingles")
@@ -182,9 +199,9 @@ def link_near_duplicates(docs: DataFrame, text_col: str = "text") -> DataFrame:
     while True:
         members = _undecided(members)
         if round_ == 1:
-            members = _undecided(stored(_linkable(members, contents), "linkable-members"))
-        # a round's centres: the first member, later about 4, 16, 64 ... of them
-        drawn = F.pmod(F.xxhash64("node", F.lit(round_)), F.col("n")) < 4**round_
+            members = _undecided(stored(_by_rare_shingles(members, contents), "rare-shingle-members"))
+        # a round's centres: the first member, later about 64, 4096 ... of them
+        drawn = F.pmod(F.xxhash64("node", F.lit(round_)), F.col("n")) < 64**round_
         centre = (F.col("node") == F.col("first")) if round_ == 0 else drawn
         members = stored(members.withColumn("centre", centre).drop("n", "first", "least_size"), "undecided-members")
         if members.isEmpty():
@@ -192,12 +209,13 @@ def link_near_duplicates(docs: DataFrame, text_col: str = "text") -> DataFrame:
         pairs = stored(_pairs(members), "candidate-pairs")
         with_a = pairs.join(contents.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
         with_both = with_a.join(contents.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
-        links = with_both.select("a", "b", "set_a", "set_b").mapInArrow(_confirmed, "a long, b long")
-        if roots is not None:
-            links = links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
-        roots = connected(links)
-        members = members.where("NOT centre").drop("root", "centre").join(roots, "node", "left")
-        members = members.withColumn("root", F.coalesce("root", "node"))
+        links = stored(with_both.select("a", "b", "set_a", "set_b").mapInArrow(_confirmed, "a long, b long"), "links")
+        members = members.where("NOT centre").drop("centre")
+        if not links.isEmpty():
+            if roots is not None:
+                links = links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
+            roots = connected(links)
+            members = members.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         round_ += 1
 
     if roots is None:
