@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.llm import fingerprints as fp
-from runledger.llm.repeats import CANDIDATES, candidate_batch, covered, later_windows, without_later
+from runledger.llm.repeats import CANDIDATES, candidate_batch, covered, later_windows, struct_lists, without_later
 from runledger.llm.stored import stored
 
 WINDOW = 20
@@ -120,10 +120,11 @@ def _repeated_windows(batches: Iterable[pa.RecordBatch], window: int, cells: int
 def _cut_words(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = {name: [] for name in ("n_words", "n_removed", "kept_text", "kept_sha256")}
-        for text, spans in zip(batch.column("text"), batch.column("spans").to_pylist(), strict=True):
+        bounds, starts, lengths = struct_lists(batch.column("spans"), "start", "length")
+        for text, a, b in zip(batch.column("text"), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
             words = (text.as_py() or "").encode().split()
-            gone = covered([s["start"] for s in spans or ()], [s["length"] for s in spans or ()], window, len(words))
-            kept = b" ".join(w for w, g in zip(words, gone.tolist(), strict=True) if not g) if spans else b" ".join(words)
+            gone = covered(starts[a:b], lengths[a:b], window, len(words))
+            kept = b" ".join([w for w, g in zip(words, gone.tolist(), strict=True) if not g] if b > a else words)
             out["n_words"].append(len(words))
             out["n_removed"].append(int(gone.sum()))
             out["kept_text"].append(kept.decode())
@@ -148,7 +149,8 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", window: in
     """
     texts = docs.select("doc_id", F.col(text_col).alias("text"))
     known = texts.where("doc_id IS NOT NULL")
-    sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(known, window, cells))
+    twice, many = repeated_cells(known, window, cells)
+    sketch = docs.sparkSession.sparkContext.broadcast((twice, many))
     candidates = known.mapInArrow(partial(_repeated_windows, window=window, cells=cells, sketch=sketch), CANDIDATES)
-    later = stored(later_windows(candidates), "repeated-passages")
+    later = stored(later_windows(candidates, bool(many.any())), "repeated-passages")
     return without_later(docs, later, text_col, partial(_cut_words, window=window), SCHEMA)

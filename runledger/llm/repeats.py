@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.llm.fingerprints import joined
-from runledger.llm.stored import salted_join
+from runledger.llm.stored import salted_join, stored
 
 CANDIDATES = "gram long, hot boolean, doc_id long, at long, windows binary"
 _SPANS = "doc_id long, start long, length long"
@@ -86,12 +86,18 @@ def _later_in_groups(batches: Iterable[pa.RecordBatch], decode: Callable) -> Ite
         yield compared(pa.Table.from_batches(held))
 
 
-def later_windows(candidates: DataFrame, decode: Callable = fingerprint_arrays) -> DataFrame:
+def struct_lists(column: pa.ListArray, *fields: str) -> tuple[np.ndarray, ...]:
+    """The bounds of each row's list of structs, and the named fields of all of them."""
+    values = column.values
+    return column.offsets.to_numpy(), *(values.field(name).to_numpy(zero_copy_only=False) for name in fields)
+
+
+def later_windows(candidates: DataFrame, any_hot: bool, decode: Callable = fingerprint_arrays) -> DataFrame:
     """Of the candidate windows, runs of those that also start earlier: doc_id, start, length.
 
     "Earlier" is a smaller doc_id, or the same document and an earlier start. Anchors marked
     ``hot`` may have any number of rows: their windows are counted and joined one by one, with
-    partial aggregation and salted keys, instead of being compared within a task. ``decode``
+    partial aggregation and salted keys, instead of being compared within a task; ``any_hot`` says whether there may be such anchors. ``decode``
     turns a list of encoded windows into fingerprints and the number of windows in each.
     """
     calm = (
@@ -100,7 +106,10 @@ def later_windows(candidates: DataFrame, decode: Callable = fingerprint_arrays)
         .sortWithinPartitions("gram", "doc_id", "at")
         .mapInArrow(partial(_later_in_groups, decode=decode), _SPANS)
     )
+    if not any_hot:
+        return calm
     single = candidates.where("hot").mapInArrow(partial(_window_rows, decode=decode), "kind long, doc_id long, start long")
+    single = stored(single, "hot-windows")
     firsts = (
         single.groupBy("kind")
         .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
@@ -120,10 +129,9 @@ def _window_rows(batches: Iterable[pa.RecordBatch], decode: Callable) -> Iterato
             )
 
 
-def covered(starts: Iterable[int], lengths: Iterable[int], window: int, size: int) -> np.ndarray:
+def covered(starts: np.ndarray, lengths: np.ndarray, window: int, size: int) -> np.ndarray:
     """Which of ``size`` units lie in a window; ``lengths`` consecutive windows begin at each start."""
     edges = np.zeros(size + 1, np.int64)
-    starts, lengths = np.asarray(starts, np.int64), np.asarray(lengths, np.int64)
     np.add.at(edges, np.minimum(starts, size), 1)
     np.add.at(edges, np.minimum(starts + lengths + window - 1, size), -1)
     return np.cumsum(edges[:-1]) > 0

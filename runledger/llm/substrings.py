@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.llm import fingerprints as fp
-from runledger.llm.repeats import CANDIDATES, candidate_batch, covered, later_windows, without_later
+from runledger.llm.repeats import CANDIDATES, candidate_batch, covered, later_windows, struct_lists, without_later
 from runledger.llm.stored import stored
 
 LENGTH = 100
@@ -41,12 +41,14 @@ def _first_buckets(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[p
 def _suffix_prefixes(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The text that suffixes of unsettled buckets begin with."""
     for batch in batches:
-        texts, places = batch.column("text"), batch.column("places").to_pylist()
-        for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
-            data = fp.text_bytes(texts.slice(i, 1))[0].tobytes()
-            at, further, gram, hot = zip(*((p["at"], p["further"], p["gram"], p["hot"]) for p in places[i]), strict=True)
-            prefixes = [data[a : a + n + length] for a, n in zip(at, further, strict=True)]
-            yield candidate_batch(np.array(gram, np.int64), hot, np.full(len(at), doc_id), at, prefixes)
+        data, offsets = fp.text_bytes(batch.column("text"))
+        bounds, at, further, gram, hot = struct_lists(batch.column("places"), "at", "further", "gram", "hot")
+        own = slice(bounds[0], bounds[-1])
+        counts, at, further = np.diff(bounds), at[own], further[own]
+        begins = np.repeat(offsets[:-1], counts) + at
+        whole = memoryview(np.ascontiguousarray(data))
+        prefixes = [whole[a:b] for a, b in zip(begins.tolist(), (begins + further + length).tolist(), strict=True)]
+        yield candidate_batch(gram[own], hot[own], np.repeat(batch.column("doc_id").to_numpy(), counts), at, prefixes)
 
 
 def _refined(prefixes: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,13 +75,14 @@ def _refined(prefixes: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray
 def _cut_bytes(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = {name: [] for name in ("n_bytes", "n_removed", "n_spans", "kept", "kept_sha256")}
-        for text, spans in zip(batch.column("text"), batch.column("spans").to_pylist(), strict=True):
+        bounds, starts, lengths = struct_lists(batch.column("spans"), "start", "length")
+        for text, a, b in zip(batch.column("text"), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
             data = (text.as_py() or "").encode()
-            gone = covered([s["start"] for s in spans or ()], [s["length"] for s in spans or ()], length, len(data))
-            kept = np.frombuffer(data, np.uint8)[~gone].tobytes() if spans else data
+            gone = covered(starts[a:b], lengths[a:b], length, len(data)) if b > a else np.zeros(0, bool)
+            kept = np.frombuffer(data, np.uint8)[~gone].tobytes() if b > a else data
             out["n_bytes"].append(len(data))
             out["n_removed"].append(int(gone.sum()))
-            out["n_spans"].append(int(np.count_nonzero(gone & ~np.concatenate([[False], gone[:-1]])) if spans else 0))
+            out["n_spans"].append(int(gone[:1].sum() + np.count_nonzero(gone[1:] & ~gone[:-1])))
             out["kept"].append(kept)
             out["kept_sha256"].append(hashlib.sha256(kept).hexdigest())
         yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), **out})
@@ -113,5 +116,6 @@ def remove_repeated_substrings(docs: DataFrame, text_col: str = "text", length:
     )
     unsettled = stored(unsettled, "unsettled-suffixes")
     candidates = known.join(unsettled, "doc_id").mapInArrow(partial(_suffix_prefixes, length=length), CANDIDATES)
-    later = stored(later_windows(candidates, partial(_refined, length=length)), "later-suffixes")
+    any_hot = not shared.where("hot").isEmpty()
+    later = stored(later_windows(candidates, any_hot, partial(_refined, length=length)), "later-suffixes")
     return without_later(docs, later, text_col, partial(_cut_bytes, length=length), SCHEMA)
