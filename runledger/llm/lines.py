@@ -18,7 +18,10 @@ def split_lines(text: Column) -> Column:
 
 def line_key(line: Column) -> Column:
     """What makes two lines the same: ASCII white space at both ends and A-Z's case don't matter."""
-    return F.translate(F.btrim(line, F.lit(_SPACES)), _UPPER, _LOWER)
+    line = F.btrim(line, F.lit(_SPACES))
+    # lower() is much faster than translate(), but would also change other letters
+    only_ascii = F.octet_length(line) == F.length(line)
+    return F.when(only_ascii, F.lower(line)).otherwise(F.translate(line, _UPPER, _LOWER))
 
 
 def drop_common_lines(
@@ -42,9 +45,8 @@ def drop_common_lines(
     keys = (
         texts.where("doc_id IS NOT NULL")
         .select("doc_id", F.posexplode("lines").alias("position", "line"))
-        .where(F.length("line") >= min_chars)
+        .where(F.length(F.btrim("line", F.lit(_SPACES))) >= min_chars)
         .select("doc_id", "position", line_key(F.col("line")).alias("key"))
-        .where(F.length("key") >= min_chars)
         .select("doc_id", "position", F.xxhash64("key").alias("key1"), F.xxhash64(F.lit(1), "key").alias("key2"))
     )
     common = (
