@@ -9,6 +9,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,10 +80,10 @@ def run_requests(
 
     ``rows`` has one row per element of every non-empty request. Each distinct name across
     all requests is counted once. ``report`` gives each request's status: 'written',
-    'rejected_empty' or 'missing_target'. Requests that share a control table are written
-    with one insert per table, which leaves the table as writing them one after another in
-    ``requested_at`` order would: each partition (the whole table when unpartitioned) holds
-    the rows of the latest request that wrote it.
+    'replaced', 'rejected_empty' or 'missing_target'. Requests that share a control table are written
+    with one insert per table. A table partitioned by insert_ts gets the rows of all its
+    requests; otherwise each partition (the whole table when unpartitioned) holds the rows of
+    the latest request that wrote it, and requests of which no row remains are 'replaced'.
     """
     instant = sinks.utc_instant(as_of)
     exploded = requests.where(F.size("table_names") > 0).select(
@@ -111,7 +112,7 @@ def run_requests(
         .cache()
     )
     targets = [r.target_table for r in rows.select("target_table").distinct().collect()]
-    missing = []
+    missing, written = [], []
     for target in targets:
         if target is None or not spark.catalog.tableExists(target):
             missing.append(target)
@@ -124,7 +125,9 @@ def run_requests(
         mine = rows.where(F.col("target_table") == target)
         parts = sinks.partition_columns(spark, target)
         order = F.struct("requested_at", "request_id")
-        if parts:
+        if "insert_ts" in parts:
+            keep = mine  # all requests of a run share its partition, which holds every request's rows
+        elif parts:
             latest = mine.groupBy(*parts).agg(F.max(order).alias("_latest"))
             latest = latest.select("_latest", *[F.col(p).alias(f"_p_{p}") for p in parts])
             cond = [mine[p].eqNullSafe(latest[f"_p_{p}"]) for p in parts]
@@ -135,6 +138,7 @@ def run_requests(
                 (F.col("requested_at") == F.lit(top.requested_at)) & (F.col("request_id") == F.lit(top.request_id))
             )
         sinks.overwrite_table(sinks.align_to(keep, spark, target), spark, target)
+        written.append(keep.select("request_id").distinct())
     known_missing = [m for m in missing if m is not None]
     target_missing = F.col("target_table").isNull()
     if known_missing:
@@ -142,9 +146,11 @@ def run_requests(
     status = (
         F.when(F.size("table_names") == 0, "rejected_empty")
         .when(target_missing, "missing_target")
-        .otherwise("written")
+        .when(F.col("remains"), "written")
+        .otherwise("replaced")
     )
-    report = requests.select("request_id", "target_table", status.alias("status"))
+    remaining = reduce(DataFrame.unionByName, written, rows.select("request_id").limit(0)).withColumn("remains", F.lit(True))
+    report = requests.join(remaining, "request_id", "left").select("request_id", "target_table", status.alias("status"))
     return rows.select("request_id", "position", "table_name", "count", "insert_ts"), report
 
 
@@ -157,7 +163,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--target", required=True, help="existing control table")
     parser.add_argument("--workers", type=int, default=6, help="concurrent count jobs")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.getOrCreate()
+    spark = SparkSession.builder.enableHiveSupport().getOrCreate()  # control tables outlive sessions
     written = count_audit(spark, args.tables, args.target, max_workers=args.workers)
     for row in written.collect():
         print(f"{row.table_name}\t{row['count']}\t{row.insert_ts.isoformat()}")

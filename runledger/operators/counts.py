@@ -35,6 +35,8 @@ def resolve_table(spark: SparkSession, name: object) -> tuple[DataFrame | None,
     if not usable_name(name):
         return None, NOT_FOUND
     try:
+        # other writers may have added or renamed files since the session last listed them
+        spark.catalog.refreshTable(name)
         return spark.read.table(name), None
     except ParseException:
         return None, NOT_FOUND
@@ -63,6 +65,7 @@ def count_table(spark: SparkSession, name: str) -> DataFrame:
 
     The count is a global aggregate, so an empty table gives one row with 0.
     """
+    spark.catalog.refreshTable(name)
     df = spark.read.table(name)
     return df.agg(F.count(F.lit(1)).alias("count")).select(
         F.lit(name).cast("string").alias("table_name"), F.col("count").cast("long")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions import text
+from runledger.operators.joins import salted_join
 
 LINE_KEY = ("run_id", "line_no")
 
@@ -110,10 +111,15 @@ def conflicting_rows(log_lines: DataFrame, dedup: DataFrame) -> DataFrame:
 
 
 def with_run_info(lines: DataFrame, info: DataFrame) -> DataFrame:
-    """Attach encoding (utf-8 for runs without a report), task_key and keyword to each line."""
-    return lines.join(info, "run_id", "left").withColumn(
-        "encoding", F.coalesce("encoding", F.lit("utf-8"))
-    )
+    """Attach encoding (utf-8 for runs without a report), task_key and keyword to each line.
+
+    Lines of one run are spread over several tasks, as a single run may hold a large share of them.
+    """
+    if "line_no" in lines.columns:
+        out = salted_join(lines, info, ["run_id"], "line_no", "left")
+    else:
+        out = lines.join(info, "run_id", "left")
+    return out.withColumn("encoding", F.coalesce("encoding", F.lit("utf-8")))
 
 
 def decoded(lines: DataFrame, info: DataFrame, strip: bool = True, column: str = "line") -> DataFrame:
@@ -172,8 +178,9 @@ def run_lines(log_lines: DataFrame, log_files: DataFrame, info: DataFrame) -> Da
     from_files = file_lines(log_files, info)
     has_file = log_files.select("run_id").distinct()
     # de-duplicate first (shuffle on the line key), then the anti-join and the metadata join
-    # share one shuffle on run_id
-    streamed = decoded(first_copies(log_lines).join(has_file, "run_id", "left_anti"), info).select(
+    # share one shuffle on run_id and salt
+    own = salted_join(first_copies(log_lines), has_file, ["run_id"], "line_no", "left_anti")
+    streamed = decoded(own, info).select(
         "run_id", "task_key", "keyword", "line_no", "line"
     )
     return from_files.unionByName(streamed)

@@ -35,10 +35,14 @@ def qualifying(df: DataFrame, condition: object) -> DataFrame:
 
 
 def evaluate(spark: SparkSession, table_name: object, condition: object, min_rows: int) -> tuple[bool | None, str | None]:
-    """(ready, reason) for one check."""
+    """(ready, reason) for one check; a table whose files can't be read is a missing one."""
     df, reason = counts.resolve_table(spark, table_name)
     if df is None:
         return False, "missing_table"
+    try:
+        found = df.count()
+    except Exception:
+        return False, "missing_table"
     try:
         rows = qualifying(df, condition)
     except (ParseException, AnalysisException):
@@ -46,7 +50,7 @@ def evaluate(spark: SparkSession, table_name: object, condition: object, min_row
     if min_rows is None or min_rows <= 0:
         return True, None
     try:
-        found = rows.limit(int(min_rows)).count()
+        found = found if _blank(condition) else rows.count()
     except Exception:
         return None, "error"
     return (True, None) if found >= min_rows else (False, "too_few_rows")

@@ -66,10 +66,13 @@ def overwrite_table(df: DataFrame, spark: SparkSession, target: str, single_file
         if not parts:
             out.write.insertInto(target, overwrite=True)
             return
-        key = "spark.sql.sources.partitionOverwriteMode"
-        previous = spark.conf.get(key)
-        spark.conf.set(key, "dynamic")
+        # Spark's own formats need the first setting, tables in Hive's formats the second
+        wanted = {"spark.sql.sources.partitionOverwriteMode": "dynamic", "hive.exec.dynamic.partition.mode": "nonstrict"}
+        before = {key: spark.conf.get(key, None) for key in wanted}
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
         try:
             out.write.insertInto(target, overwrite=True)
         finally:
-            spark.conf.set(key, previous)
+            for key, value in before.items():
+                spark.conf.unset(key) if value is None else spark.conf.set(key, value)

@@ -1,19 +1,13 @@
 """Frequency and cardinality summaries over very large line tables.
 
 * :func:`top_signatures` ranks error line shapes exactly.
-* :func:`heavy_hitters` finds the most frequent values approximately in one pass with a
-  mergeable Misra-Gries summary: every task keeps at most ``capacity`` counters while it
-  reads Arrow batches, sends only its summary, and the summaries are added and reduced once
-  more. Each reported count undercounts by at most N / (capacity + 1).
+* :func:`heavy_hitters` finds the most frequent values approximately in one pass.
 * :func:`distinct_runs_daily` counts distinct runs per group from a per-(run, day)
   pre-aggregate, exactly or with HyperLogLog++.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,42 +28,14 @@ def top_signatures(lines: DataFrame, k: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "signature", "lines", "runs")
 
 
-def _reduce(counters: dict, capacity: int) -> dict:
-    if len(counters) <= capacity:
-        return counters
-    cut = sorted(counters.values(), reverse=True)[capacity]
-    return {key: c - cut for key, c in counters.items() if c > cut}
-
-
-def _summarise(column: str, capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        for batch in batches:
-            for key, c in batch[column].value_counts(dropna=True).items():
-                counters[key] = counters.get(key, 0) + int(c)
-            counters = _reduce(counters, capacity)
-        yield pd.DataFrame({"value": list(counters.keys()), "n": list(counters.values())})
-
-    return run
-
-
-def heavy_hitters(df: DataFrame, column: str, k: int = 20, capacity: int = 2000) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, k: int = 20, tracked: int = 50_000) -> DataFrame:
     """Approximate top-``k`` values of ``column`` as (column, lines_approx).
 
-    Per task: a Misra-Gries summary of at most ``capacity`` counters over the task's Arrow
-    batches. Globally: summaries are summed per value and reduced by the (capacity+1)-th
-    largest sum. With N rows, every estimate is below the true count by at most
-    N / (capacity + 1); with the default that is under 0.05% of N.
+    One aggregate of mergeable frequent-items sketches. With N rows, each estimate is within
+    about 3.5 N / ``tracked`` of the true count; more values are tracked if ``k`` needs them.
     """
-    partial = df.select(column).mapInPandas(_summarise(column, capacity), "value string, n long")
-    summed = partial.groupBy("value").agg(F.sum("n").alias("n"))
-    # The largest capacity+1 summed counters hold the answer: the top k (k <= capacity) and
-    # the (capacity+1)-th value that every estimate is reduced by. One job, bounded rows.
-    top = summed.orderBy(F.col("n").desc(), F.col("value").asc()).limit(capacity + 1).collect()
-    cut = top[capacity].n if len(top) > capacity else 0
-    rows = [(r.value, r.n - cut) for r in top[: min(k, capacity)] if r.n - cut > 0]
-    spark = df.sparkSession
-    return spark.createDataFrame(rows, f"{column} string, lines_approx bigint")
+    top = df.where(F.col(column).isNotNull()).select(F.expr(f"approx_top_k(`{column}`, {k}, {max(tracked, k)})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias(column), F.col("count").alias("lines_approx"))
 
 
 def distinct_runs_daily(log_lines: DataFrame, task_runs: DataFrame, rsd: float | None = None) -> DataFrame:

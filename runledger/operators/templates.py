@@ -6,7 +6,7 @@
    and every position, the template with that position masked is a candidate. A candidate
    shared by at least ``min_variants`` distinct templates of the same length replaces them
    (each template takes its most widely shared candidate; ties: smallest candidate).
-3. Rounds repeat until no template changes or ``max_rounds`` is reached. Each round is
+3. Rounds repeat until no template changes; each masks at least one more word. Each round is
    checkpointed to the session's checkpoint directory.
 
 The result gives every final template with its line and run counts and one example line.
@@ -55,7 +55,7 @@ def _generalise(current: DataFrame, min_variants: int) -> DataFrame:
     )
 
 
-def mine(lines: DataFrame, min_variants: int = 3, max_rounds: int = 10) -> DataFrame:
+def mine(lines: DataFrame, min_variants: int = 3) -> DataFrame:
     """Templates of ``lines`` (columns run_id, line) with lines, runs and an example line."""
     shared_root(lines.sparkSession)
     base = initial_templates(lines)
@@ -68,7 +68,7 @@ def mine(lines: DataFrame, min_variants: int = 3, max_rounds: int = 10) -> DataF
     mapping = per_template.select("template").distinct().select(
         "template", F.col("template").alias("current")
     ).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         current = mapping.select(F.col("current").alias("template")).distinct()
         step = _generalise(current, min_variants).where(F.col("template") != F.col("new_template"))
         if step.isEmpty():

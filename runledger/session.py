@@ -13,7 +13,8 @@ def shared_root(spark: SparkSession) -> str:
 
     It is the session's checkpoint directory (``spark.checkpoint.dir`` or one set on the
     SparkContext). Only when none is configured, as in a local test session, a fresh local
-    folder is created and installed as the checkpoint directory.
+    folder is created and installed as the checkpoint directory; on a cluster, where executors
+    could not read it, that is an error.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -22,6 +23,8 @@ def shared_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="runledger-"))
     return sc.getCheckpointDir().rstrip("/")
 
