@@ -1,9 +1,8 @@
-"""Intermediate results kept in the shared folder, and joins that spread hot keys."""
+"""Intermediate results kept in the shared folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from runledger.session import fresh_path
 
@@ -25,16 +24,3 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     finally:
         spark.conf.set(_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def salted_join(
-    rows: DataFrame, keyed: DataFrame, keys: list[str], salt_from: str, how: str = "inner", salts: int = 16
-) -> DataFrame:
-    """Join ``rows`` to ``keyed`` (at most one row per key), each key spread over ``salts`` tasks.
-
-    ``salt_from`` is a column of ``rows`` that differs within a key. ``keyed`` is repeated
-    once per salt, so it should be much smaller than ``rows``.
-    """
-    left = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_from), F.lit(salts)).cast("int"))
-    right = keyed.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
