@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.operators import prediction, readiness, runs, upserts
+from runledger.plans import logs as log_jobs
 from runledger.session import fresh_path
 from runledger.sources.tables import read_table
 
@@ -29,6 +30,24 @@ def run_outcomes(spark: SparkSession, folder: str, out_path: str | None = None)
     return spark.read.parquet(path)
 
 
+def run_outcomes_report(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """Every run's outcome with its task's names and, if it failed, its last ``n`` lines, for alerts."""
+    (defs,) = _t(spark, folder, "task_defs")
+    tails = (
+        log_jobs.log_tail(spark, folder, n)
+        .groupBy("run_id")
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("tail"))
+        .select("run_id", F.col("tail.line").alias("lines"))
+    )
+    last_lines = F.when(F.col("status") == "failed", F.coalesce("lines", F.array().cast("array<string>")))
+    return (
+        run_outcomes(spark, folder)
+        .join(defs.select("task_key", "dag_id", "task_id"), "task_key", "left")
+        .join(tails, "run_id", "left")
+        .select("run_id", "task_key", "dag_id", "task_id", "exit_code", "status", "output", last_lines.alias("last_lines"))
+    )
+
+
 def run_state_upsert(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """Merge all run reports into a current-state run table (created when absent)."""
     (r,) = _t(spark, folder, "task_runs")
