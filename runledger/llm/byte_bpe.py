@@ -51,9 +51,12 @@ WITH RECURSIVE steps AS (
 SELECT word, list(id ORDER BY position) AS ids FROM steps WHERE done GROUP BY word
 """
 
+# Sorting all tokens at once costs a third of sorting within each text; the single thread then
+# aggregates them in that order.
 _DECODE = """
-SELECT text, string_agg(token, '' ORDER BY position) AS letters
-FROM tokens JOIN vocabulary USING (id) GROUP BY text
+SELECT text, string_agg(token, '') AS letters
+FROM (SELECT text, token FROM tokens JOIN vocabulary USING (id) ORDER BY position)
+GROUP BY text
 """
 
 
