@@ -1,7 +1,7 @@
 """Table lineage of tasks: every table a task depends on, at any depth.
 
 Breadth-first search expressed as repeated joins: each round extends the frontier of
-(task, table) pairs found at depth d through the tasks that write those tables, and keeps
+(task, table) pairs found at depth d by the tables that those tables are made from, and keeps
 only pairs never seen before, so the first depth at which a pair appears is its shortest
 distance and cycles end by themselves. Every round's new pairs are checkpointed to the
 session's checkpoint directory, which keeps plans short and lets a lost executor recompute
@@ -29,6 +29,8 @@ def closure(task_defs: DataFrame, max_depth: int | None = None) -> DataFrame:
     )
     writers = task_defs.select(F.col("output_table").alias("table_name"), F.col("task_key").alias("writer"))
     writer_inputs = inputs.select(F.col("task_key").alias("writer"), F.col("table_name").alias("upstream"))
+    # many tasks may write a table from the same inputs: each pair of tables counts once
+    made_from = writers.join(writer_inputs, "writer").select("table_name", "upstream").distinct().checkpoint()
 
     reach = inputs.withColumn("depth", F.lit(1)).checkpoint()
     frontier = reach
@@ -36,8 +38,7 @@ def closure(task_defs: DataFrame, max_depth: int | None = None) -> DataFrame:
     while max_depth is None or depth < max_depth:
         depth += 1
         step = (
-            frontier.join(writers, "table_name")
-            .join(writer_inputs, "writer")
+            frontier.join(made_from, "table_name")
             .select("task_key", F.col("upstream").alias("table_name"))
             .distinct()
             .join(reach, ["task_key", "table_name"], "left_anti")

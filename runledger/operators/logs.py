@@ -230,21 +230,23 @@ def known_families(task_defs: DataFrame) -> bool:
     return all(r.f is not None for r in rows)
 
 
-def _per_family(lines: DataFrame, keyword: str, aggs) -> DataFrame:
-    """Per run, ``aggs(line, hit, family)`` evaluated for each encoding family.
+def _per_family(lines: DataFrame, keyword: str, aggs, *shared: Column) -> DataFrame:
+    """Per run, ``aggs(line, hit, family)`` evaluated for each encoding family, and ``shared`` ones.
 
     Every line is decoded under each family JVM-side, so no line needs its run's encoding:
     the per-run aggregates (partial aggregation, one row per run per task) are computed
     before any join, and only they meet the run metadata.
     """
-    cols = []
+    cols = [*shared]
     for fam in text.FAMILIES:
         line = text.rstrip(text.decode_as(F.col("raw"), fam))
         cols.extend(aggs(line, text.contains_literal(line, keyword), fam))
     return lines.groupBy("run_id").agg(*cols)
 
 
-def _pick(per_run: DataFrame, task_runs: DataFrame, task_defs: DataFrame, names: list[str]) -> DataFrame:
+def _pick(
+    per_run: DataFrame, task_runs: DataFrame, task_defs: DataFrame, names: list[str], shared: tuple[str, ...] = ()
+) -> DataFrame:
     """Choose each run's family columns by its task's encoding (utf-8 for unreported runs)."""
     defs = task_defs.select("task_key", text.family(F.col("output_encoding")).alias("_fam"))
     fams = run_tasks(task_runs).join(defs, "task_key", "left").select("run_id", "_fam")
@@ -256,7 +258,7 @@ def _pick(per_run: DataFrame, task_runs: DataFrame, task_defs: DataFrame, names:
             expr = F.when(F.col("_fam") == fam, F.col(f"{name}_{fam}")).otherwise(expr)
         return expr.alias(name)
 
-    return out.select("run_id", *[chosen(n) for n in names])
+    return out.select("run_id", *shared, *[chosen(n) for n in names])
 
 
 def may_match(raw: Column, test) -> Column:
@@ -309,14 +311,8 @@ def match_counts_lines(log_lines: DataFrame, task_runs: DataFrame, task_defs: Da
             F.max(no).alias(f"last_match_{fam}"),
         ]
 
-    first = first_copies(log_lines)
-    per_run = _per_family(first, keyword, aggs).join(
-        first.groupBy("run_id").agg(F.count(F.lit(1)).alias("lines")), "run_id"
-    )
-    picked = _pick(per_run, task_runs, task_defs, ["matches", "first_match", "last_match"])
-    return picked.join(per_run.select("run_id", "lines"), "run_id").select(
-        "run_id", "lines", "matches", "first_match", "last_match"
-    )
+    per_run = _per_family(first_copies(log_lines), keyword, aggs, F.count(F.lit(1)).alias("lines"))
+    return _pick(per_run, task_runs, task_defs, ["matches", "first_match", "last_match"], ("lines",))
 
 
 def match_counts(lines: DataFrame, keyword: str) -> DataFrame:
@@ -428,33 +424,41 @@ def late_lines(log_lines: DataFrame, max_delay_s: float = 3600) -> DataFrame:
     )
 
 
-def line_gaps(log_lines: DataFrame) -> DataFrame:
+def line_gaps(log_lines: DataFrame, span: int = 4096) -> DataFrame:
     """Runs with missing line numbers: count missing and the first gap.
 
-    No step groups a whole run into one task, so a run holding a large share of all lines
-    does not skew: the distinct numbers are keyed by (run_id, line_no); per-run counts are
-    aggregates with partial aggregation; the first gap is the smallest successor ``k + 1``
-    of a present number that is itself absent (an anti-join on the full key), or 0 when 0
-    is absent.
+    Lines are read once and grouped by run and range of ``span`` line numbers, so that a run
+    holding a large share of all lines is spread over many tasks. Each range gives one row with
+    the first gap inside it; gaps between ranges show in the number that the next range starts with.
     """
-    nums = log_lines.select(*LINE_KEY).distinct()
-    per_run = nums.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("present"),
-        F.max("line_no").alias("max_line_no"),
-        F.min("line_no").alias("_min"),
+    from pyspark.sql import Window
+
+    numbers = log_lines.groupBy("run_id", F.floor(F.col("line_no") / span).alias("range")).agg(
+        F.sort_array(F.collect_set("line_no")).alias("numbers")
     )
-    successors = nums.select("run_id", (F.col("line_no") + 1).alias("line_no"))
-    first_absent = (
-        successors.join(nums, list(LINE_KEY), "left_anti")
-        .groupBy("run_id")
-        .agg(F.min("line_no").alias("_gap"))
+
+    def expected(i: Column) -> Column:
+        return F.col("numbers")[0] + i
+
+    ranges = numbers.select(
+        "run_id",
+        "range",
+        F.size("numbers").alias("size"),
+        F.array_min("numbers").alias("low"),
+        F.array_max("numbers").alias("high"),
+        F.array_min(F.transform("numbers", lambda no, i: F.when(no != expected(i), expected(i)))).alias("inside"),
+    )
+    after = F.col("high") + 1
+    following = F.lead("low").over(Window.partitionBy("run_id").orderBy("range"))
+    gap = F.coalesce("inside", F.when(following.isNull() | (following != after), after))
+    per_run = ranges.withColumn("gap", gap).groupBy("run_id").agg(
+        F.sum("size").alias("present"),
+        F.max("high").alias("max_line_no"),
+        F.when(F.min("low") > 0, F.lit(0).cast("long")).otherwise(F.min("gap")).alias("first_missing"),
     )
     missing = F.col("max_line_no") + 1 - F.col("present")
-    first = F.when(F.col("_min") > 0, F.lit(0).cast("long")).otherwise(F.col("_gap"))
-    return (
-        per_run.where(missing > 0)
-        .join(first_absent, "run_id", "left")
-        .select("run_id", "present", "max_line_no", missing.alias("missing"), first.alias("first_missing"))
+    return per_run.where(missing > 0).select(
+        "run_id", "present", "max_line_no", missing.alias("missing"), "first_missing"
     )
 
 

@@ -2,7 +2,7 @@
 
 Features per run, all computed with DataFrame aggregates:
 
-* the task's and the host's failure rate over finished runs (smoothed towards the overall
+* the failure rate of the task's and the host's other finished runs (smoothed towards the overall
   rate, so tasks or hosts with few runs do not get extreme values);
 * the try number (retries fail more often);
 * the number of distinct lines written so far, the share of them mentioning 'error', and
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions import text
@@ -27,34 +27,34 @@ FEATURES = ("task_fail_rate", "host_fail_rate", "try_number", "log_lines", "erro
 PRIOR_WEIGHT = 5.0
 
 
-def _rate(statuses: DataFrame, key: str, prior: float) -> DataFrame:
-    done = statuses.where(F.col("status").isin("success", "failed"))
-    return done.groupBy(key).agg(
-        ((F.count(F.when(F.col("status") == "failed", 1)) + F.lit(PRIOR_WEIGHT * prior))
-         / (F.count(F.lit(1)) + F.lit(PRIOR_WEIGHT))).alias(f"{key}_rate")
-    )
+def _finished(statuses: DataFrame, key: str, name: str) -> DataFrame:
+    """Finished and failed runs for each value of ``key``."""
+    done = statuses.where(F.col("label").isNotNull())
+    return done.groupBy(key).agg(F.count(F.lit(1)).alias(f"{name}_finished"), F.sum("label").alias(f"{name}_failed"))
+
+
+def _others_rate(name: str, prior: float) -> Column:
+    """Failure rate of the other runs of the same task or host, smoothed towards ``prior``."""
+    failed = F.coalesce(f"{name}_failed", F.lit(0.0)) - F.coalesce("label", F.lit(0.0))
+    finished = F.coalesce(f"{name}_finished", F.lit(0)) - F.col("label").isNotNull().cast("int")
+    return (failed + PRIOR_WEIGHT * prior) / (finished + PRIOR_WEIGHT)
 
 
 def features(task_runs: DataFrame, task_defs: DataFrame, log_lines: DataFrame) -> DataFrame:
     """One row per run: state columns, ``label`` (1.0 failed, 0.0 success, null otherwise), features."""
-    s = runs.with_status(runs.run_state(task_runs), task_defs)
-    prior_row = (
-        s.where(F.col("status").isin("success", "failed"))
-        .agg(F.avg((F.col("status") == "failed").cast("double")))
-        .collect()[0][0]
+    label = F.when(F.col("status") == "failed", 1.0).when(F.col("status") == "success", 0.0)
+    s = runs.with_status(runs.run_state(task_runs), task_defs).withColumns(
+        {"label": label, "hostname_key": F.coalesce("hostname", F.lit(""))}
     )
-    prior = float(prior_row) if prior_row is not None else 0.0
-    by_task = _rate(s, "task_key", prior).withColumnRenamed("task_key_rate", "task_fail_rate")
-    by_host = _rate(s.withColumn("hostname", F.coalesce("hostname", F.lit(""))), "hostname", prior)
+    prior = s.agg(F.avg("label")).first()[0] or 0.0
     lines = logs.stream_lines(log_lines, logs.run_info(task_runs, task_defs))
     per_run = lines.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("log_lines"),
         F.count(F.when(text.mentions_error(F.col("line")), 1)).alias("error_lines"),
     )
     out = (
-        s.withColumn("hostname_key", F.coalesce("hostname", F.lit("")))
-        .join(by_task, "task_key", "left")
-        .join(by_host.withColumnRenamed("hostname", "hostname_key"), "hostname_key", "left")
+        s.join(_finished(s, "task_key", "task"), "task_key", "left")
+        .join(_finished(s, "hostname_key", "host"), "hostname_key", "left")
         .join(per_run, "run_id", "left")
     )
     return out.select(
@@ -62,9 +62,9 @@ def features(task_runs: DataFrame, task_defs: DataFrame, log_lines: DataFrame) -
         "task_key",
         "hostname",
         "status",
-        F.when(F.col("status") == "failed", 1.0).when(F.col("status") == "success", 0.0).alias("label"),
-        F.coalesce("task_fail_rate", F.lit(prior)).alias("task_fail_rate"),
-        F.coalesce("hostname_rate", F.lit(prior)).alias("host_fail_rate"),
+        "label",
+        _others_rate("task", prior).alias("task_fail_rate"),
+        _others_rate("host", prior).alias("host_fail_rate"),
         F.col("try_number").cast("double").alias("try_number"),
         F.coalesce("log_lines", F.lit(0)).cast("double").alias("log_lines"),
         F.coalesce(F.col("error_lines") / F.col("log_lines"), F.lit(0.0)).alias("error_share"),

@@ -1,25 +1,22 @@
-"""Keyed tables maintained by merging batches: run state, ingested lines, chosen files.
-
-A table is Parquet partitioned by a hash bucket of ``run_id``. Merging a batch rewrites only
-the buckets the batch touches: their current rows and the new rows are reduced again with
-the table's rule. Every rule used here (run state, first copy of a line, latest file of a
-run) is associative, commutative and idempotent, so batches can arrive in any order and
-size, and replaying a batch after a restart changes nothing.
-
-The merged rows are checkpointed to the session's checkpoint directory before the write,
-because they are computed from the partitions the write replaces.
+"""Keyed tables kept by appending batches: run state, ingested lines, collected files.
+
+A store is Parquet partitioned by a hash bucket of ``run_id``. A batch is appended and rewrites
+nothing; reading reduces the rows of a key to one with the table's rule. Every rule used here
+(run state, first copy of a line, latest file of a run) is associative, commutative and
+idempotent, so batches can arrive in any order and size, and a batch written again after a crash
+changes nothing. Tables derived from a store have the buckets of each batch replaced; what a crash
+takes from them comes back when the batch is replayed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.operators.runs import STATE_COLUMNS, run_state
-from runledger.session import shared_root
 
 BUCKET = "run_bucket"
 
@@ -36,46 +33,29 @@ def existing(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def merge_into(
-    spark: SparkSession,
-    batch: DataFrame,
-    path: str,
-    reduce: Callable[[DataFrame], DataFrame],
-    columns: Sequence[str],
-    buckets: int = 64,
-    spread: Sequence[str] = (),
+def append(
+    batch: DataFrame, path: str, columns: Sequence[str], buckets: int = 64, spread: Sequence[str] = ()
 ) -> list[int]:
-    """Merge ``batch`` into the table at ``path``; return the buckets rewritten.
+    """Append ``batch`` to the store at ``path``; return the buckets it has rows for.
 
-    ``reduce`` maps rows with repeated keys to one row per key. ``spread`` names extra
-    columns to distribute the write by, so one very large run does not land in one task.
+    ``spread`` names extra columns to distribute the write by, so one very large run does not
+    land in one task.
     """
-    shared_root(spark)
-    batch = batch.select(*columns)
-    touched = sorted(r[0] for r in batch.select(bucket_of(F.col("run_id"), buckets)).distinct().collect())
-    if not touched:
-        return []
-    current = existing(spark, path)
-    if current is not None:
-        batch = current.where(F.col(BUCKET).isin(touched)).select(*columns).unionByName(batch)
-    merged = reduce(batch).withColumn(BUCKET, bucket_of(F.col("run_id"), buckets)).checkpoint()
-    (
-        merged.repartition(BUCKET, *spread)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    rows = batch.select(*columns).withColumn(BUCKET, bucket_of(F.col("run_id"), buckets))
+    touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
+    if touched:
+        rows.repartition(BUCKET, *spread).write.mode("append").partitionBy(BUCKET).parquet(path)
     return touched
 
 
-def merge_reports(spark: SparkSession, reports: DataFrame, path: str, buckets: int = 64) -> list[int]:
-    """Upsert task_runs reports into the run-state table at ``path`` by run_id."""
-    return merge_into(spark, reports, path, run_state, STATE_COLUMNS, buckets)
+def merge_reports(reports: DataFrame, path: str, buckets: int = 64) -> list[int]:
+    """Add task_runs reports to the run-state store at ``path``."""
+    return append(reports, path, STATE_COLUMNS, buckets, spread=("reported_at",))
 
 
 def read_state(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*STATE_COLUMNS)
+    """The current state of every run in the store."""
+    return run_state(spark.read.parquet(path).select(*STATE_COLUMNS)).select(*STATE_COLUMNS)
 
 
 def read_buckets(spark: SparkSession, path: str, touched: Sequence[int]) -> DataFrame | None:

@@ -52,7 +52,7 @@ def run_state_upsert(spark: SparkSession, folder: str, table_path: str | None =
     """Merge all run reports into a current-state run table (created when absent)."""
     (r,) = _t(spark, folder, "task_runs")
     path = table_path or fresh_path(spark, "run-state")
-    upserts.merge_reports(spark, r, path)
+    upserts.merge_reports(r, path)
     return upserts.read_state(spark, path)
 
 

@@ -87,7 +87,7 @@ def test_forecast_line_is_least_squares(spark):
         assert abs(r.predicted_count - want) <= 0.5 + 1e-6 * abs(want)
 
 
-def test_failure_prediction_beats_majority_on_held_out_runs(spark):
+def test_failure_prediction_ranks_held_out_runs(spark):
     from pyspark.sql import functions as F
 
     from runledger.operators import prediction
@@ -97,12 +97,13 @@ def test_failure_prediction_beats_majority_on_held_out_runs(spark):
     f = prediction.features(r, d, lines).where(F.col("label").isNotNull()).cache()
     train, test = f.randomSplit([0.8, 0.2], seed=11)
     model = prediction.fit(train)
-    scored = prediction.failure_probability(model, test).select(
-        "label", (F.col("failure_probability") >= 0.5).cast("double").alias("p")
-    ).collect()
-    accuracy = sum(1 for s in scored if s.label == s.p) / len(scored)
-    majority = max(sum(s.label for s in scored), len(scored) - sum(s.label for s in scored)) / len(scored)
-    assert accuracy >= majority
+    scored = prediction.failure_probability(model, test).select("label", "failure_probability").toPandas()
+    ranks = scored.failure_probability.rank()  # ties count half, so that a constant gives 0.5
+    failed = scored.label == 1.0
+    n, others = int(failed.sum()), int((~failed).sum())
+    area = (ranks[failed].sum() - n * (n + 1) / 2) / (n * others)
+    chance = math.sqrt((n + others + 1) / (12 * n * others))  # standard error of a ranking at random
+    assert area > 0.5 + 3 * chance, (area, chance)
 
 
 def test_templates_cover_every_line_once(spark):

@@ -64,5 +64,5 @@ def test_merging_batches_in_any_order_is_idempotent(spark):
     path = tempfile.mkdtemp(prefix="runledger-state-") + "/table"
     batches = [rows[i::3] for i in range(3)]
     for batch in batches + [batches[1]]:
-        upserts.merge_reports(spark, spark.createDataFrame(batch, RUN_SCHEMA), path, buckets=4)
+        upserts.merge_reports(spark.createDataFrame(batch, RUN_SCHEMA), path, buckets=4)
     assert sorted(tuple(r) for r in upserts.read_state(spark, path).collect()) == whole
