@@ -6,7 +6,7 @@ carriage return. All functions work on flat arrays over a whole batch of texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ import xxhash
 
 BLOCK = 1 << 20  # bytes handled at once, so that temporary arrays stay small
 _ANCHOR_BLOCK = 1 << 15
+_BLOCKS_AT_ONCE = 32  # whose anchors are returned together, as small batches are slow to pass on
 _LONG_WORD = 1024  # longer words are hashed one by one
 _ODD = 0x9E3779B97F4A7C15
 
@@ -53,6 +54,23 @@ def runs(ids: np.ndarray, length: int) -> np.ndarray:
     return joined(whole[:count], ids[length - 1 :]) if length % 2 else whole
 
 
+def byte_runs(data: np.ndarray, length: int) -> np.ndarray:
+    """Fingerprint of every run of ``length`` bytes.
+
+    Eight bytes are their own identifier. Pairs of identifiers then stand for runs of up to twice
+    the length; the last pair may overlap.
+    """
+    size = 8
+    if length <= size or len(data) < length:
+        return runs(byte_ids(data), length)
+    ids = np.ndarray(len(data) - size + 1, "<u8", np.ascontiguousarray(data), strides=(1,))
+    while size < length:
+        step = min(size, length - size)
+        ids = joined(ids[: len(ids) - step], ids[step:])
+        size += step
+    return ids
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts (nulls are empty) and the offsets of each text in them."""
     column = pc.fill_null(column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column, "")
@@ -114,17 +132,19 @@ def word_ids(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
 
 
 def anchors(
-    ids: np.ndarray, offsets: np.ndarray, window: int, gram: int
+    ids: np.ndarray, offsets: np.ndarray, window: int, gram: int, runs: Callable = runs
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Group all windows of ``window`` consecutive ids by an anchor that their content picks.
 
     The anchor of a window is its ``gram``-long run with the smallest fingerprint, so equal
-    windows have equal anchors at equal distances. Yields, block by block and for each anchor:
+    windows have equal anchors at equal distances. Yields, some blocks at a time, for each anchor:
     the text's index, the first window's start (in ``ids``), how many further windows follow
-    it, and the anchor's fingerprint. Windows never cross the end of a text.
+    it, and the anchor's fingerprint. Windows never cross the end of a text. For bytes instead of
+    ids, ``runs`` is :func:`byte_runs`.
     """
     reach = window - gram + 1
     text_of = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
+    found = []
     for begin in range(0, len(ids) - window + 1, _ANCHOR_BLOCK):
         grams = runs(ids[begin : begin + _ANCHOR_BLOCK + window - 1], gram)
         # the upper 40 bits decide, then the position, which the lower 24 bits hold
@@ -141,4 +161,9 @@ def anchors(
         new = np.flatnonzero(np.concatenate([[True], changes]))
         further = np.diff(np.append(new, len(at))) - 1
         new, further = new[inside[new]], further[inside[new]]
-        yield text[new], begin + new, further, grams[at[new]]
+        found.append((text[new], begin + new, further, grams[at[new]]))
+        if len(found) == _BLOCKS_AT_ONCE:
+            yield tuple(map(np.concatenate, zip(*found, strict=True)))
+            found = []
+    if found:
+        yield tuple(map(np.concatenate, zip(*found, strict=True)))

@@ -59,17 +59,29 @@ def _later_in_groups(batches: Iterable[pa.RecordBatch], decode: Callable) -> Ite
     held: list[pa.RecordBatch] = []
 
     def compared(table: pa.Table) -> pa.RecordBatch:
-        row, kind, doc, start = _unfolded(table, decode)
+        # rows with equal windows are copies of the first one, so only that one is taken apart
+        rows: dict[bytes, int] = {}
+        windows = table.column("windows").to_pylist()
+        original = np.fromiter((rows.setdefault(x, i) for i, x in enumerate(windows)), np.int64, len(windows))
+        own = original == np.arange(len(windows))
+        row, kind, doc, start = _unfolded(table.filter(pa.array(own)), decode)
         _, first, kind = np.unique(kind, return_index=True, return_inverse=True)
         first = first[kind]
         later = (doc != doc[first]) | (start != start[first])
         goes_on = later[1:] & later[:-1] & (row[1:] == row[:-1])
         begins = np.flatnonzero(later & ~np.concatenate([[False], goes_on]))
         ends = np.flatnonzero(later & ~np.concatenate([goes_on, [False]]))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(doc[begins]), pa.array(start[begins]), pa.array(ends - begins + 1)],
-            names=["doc_id", "start", "length"],
+
+        counts = np.zeros(len(windows), np.int64)
+        counts[own] = np.bincount(row)
+        row_doc, row_at = table.column("doc_id").to_numpy(), table.column("at").to_numpy()
+        copies = np.flatnonzero((row_doc != row_doc[original]) | (row_at != row_at[original]))
+        columns = (
+            np.concatenate([doc[begins], row_doc[copies]]),
+            np.concatenate([start[begins], row_at[copies]]),
+            np.concatenate([ends - begins + 1, counts[original[copies]]]),
         )
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["doc_id", "start", "length"])
 
     for batch in batches:
         if not batch.num_rows:

@@ -26,7 +26,7 @@ def _first_buckets(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[p
     for batch in batches:
         doc_id = batch.column("doc_id").to_numpy(zero_copy_only=False)
         data, offsets = fp.text_bytes(batch.column("text"))
-        for text, start, further, grams in fp.anchors(fp.byte_ids(data), offsets, length, max(1, length // 3)):
+        for text, start, further, grams in fp.anchors(data, offsets, length, max(1, length // 3), fp.byte_runs):
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(grams.view(np.int64)),
@@ -55,15 +55,15 @@ def _refined(prefixes: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray
     """Bucket identifiers at the full length, and how many suffixes each text holds.
 
     Each round gives a suffix the pair of its own identifier and the one at the offset where its
-    bucket's prefix ends, which doubles the prefix; ``fingerprints.runs`` reuses the identifiers
-    of every round in the next. They derive from content, so that all tasks agree on them.
+    bucket's prefix ends, which doubles the prefix; ``fingerprints.byte_runs`` reuses the
+    identifiers of every round in the next. They derive from content, so that all tasks agree on them.
     """
     sizes = np.fromiter(map(len, prefixes), np.int64, len(prefixes))
     begins = np.cumsum(sizes) - sizes
     buckets, first = [], 0
     while first < len(prefixes):
         last = max(first + 1, int(np.searchsorted(begins, begins[first] + _BLOCK)))
-        ids = fp.runs(fp.byte_ids(np.frombuffer(b"".join(prefixes[first:last]), np.uint8)), length)
+        ids = fp.byte_runs(np.frombuffer(b"".join(prefixes[first:last]), np.uint8), length)
         whole = np.ones(len(ids), bool)  # not across two texts
         for begin in (begins[first + 1 : last] - begins[first]).tolist():
             whole[begin - length + 1 : begin] = False
