@@ -13,6 +13,14 @@ def _nearest(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.min("b").alias("least"))
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node has a single root that has none itself."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        links.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    return ends.groupBy("node").agg((F.sum("up") + F.max("down")).alias("roles")).where("roles > 1").count() == 0
+
+
 def connected(links: DataFrame) -> DataFrame:
     """For every node that ``links`` (a, b) joins to a smaller one: node, root (the smallest it reaches).
 
@@ -21,7 +29,6 @@ def connected(links: DataFrame) -> DataFrame:
     least neighbour is an aggregate and is joined back in salted parts, so hubs may be of any size.
     """
     links = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = (
@@ -35,7 +42,5 @@ def connected(links: DataFrame) -> DataFrame:
             F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("link")
         )
         links = stored(smaller.select("link.a", "link.b").where("a != b").distinct(), "links")
-        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == before:
+        if _are_stars(links):
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = state
