@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.llm import fingerprints as fp
 
-SEED = 5  # words
 LIKE = 0.75
 ITEMS_AT_ONCE = 20_000
-_RARE = 20  # times the documents of an item's rarest seed
+_SIGNS = 3  # rare words of an item that have to lie close together before it is aligned
+_HITS = 1 << 22  # looked at together, so that temporary arrays stay small
 
 _SCHEMA = "doc_id long, item_id long, similarity double, first_word long, last_word long"
 
@@ -35,12 +37,14 @@ def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return fp.word_ids(data, starts, ends), first_words
 
 
-def _seeds(ids: np.ndarray, first_words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every run of :data:`SEED` words within a text: its fingerprint, text and position."""
-    text = np.repeat(np.arange(len(first_words) - 1), np.diff(first_words))
-    seeds = fp.runs(ids, SEED)
-    whole = np.flatnonzero(text[: len(seeds)] == text[len(text) - len(seeds) :]) if len(seeds) else np.zeros(0, np.int64)
-    return seeds[whole], text[whole], whole - first_words[text[whole]]
+def _least_matches(n_words: np.ndarray) -> np.ndarray:
+    """How many words of an item any copy has."""
+    return np.ceil(LIKE * n_words).astype(np.int64)
+
+
+def _reach(n_words: np.ndarray) -> np.ndarray:
+    """How many words the longest copy of an item has, with all that was put in between."""
+    return np.floor(n_words / LIKE).astype(np.int64)
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
@@ -73,49 +77,108 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
     return matches / max(len(item), at[0] - i, 1), i, at[0] - 1
 
 
-def _places(starts: np.ndarray, reach: int) -> Iterator[tuple[int, int]]:
-    """Join the guessed starts of an item that lie within ``reach`` of one another."""
-    starts = np.unique(starts)
-    cuts = np.flatnonzero(np.diff(starts) > reach) + 1
-    for own in np.split(starts, cuts):
-        yield int(own[0]), int(own[-1])
+class _Index(NamedTuple):
+    """Items by their rare words: those of ``keys[i]`` are ``owners[bounds[i] : bounds[i + 1]]``."""
+
+    keys: np.ndarray
+    bounds: np.ndarray
+    owners: np.ndarray
+    items: list[np.ndarray]
+    item_ids: np.ndarray
+
+
+def _index_of(items: pa.Table, keys: np.ndarray, counts: np.ndarray) -> _Index:
+    """Choose the words to look for each item by, given how often each of ``keys`` occurs.
+
+    A copy lacks a quarter of the item's words at most. So of that many words and three more, it
+    has three, whichever are chosen. The rarest start the fewest searches.
+    """
+    ids, first_words = plain_words(items["text"])
+    n_words, at = np.diff(first_words), np.searchsorted(keys, ids)
+    owners = np.repeat(np.arange(len(n_words)), n_words)
+    chosen = n_words - _least_matches(n_words) + _signs(n_words)
+    order = np.lexsort((counts[at], owners))
+    order = order[np.arange(len(order)) - first_words[owners] < chosen[owners]]
+    uses = np.unique(at[order] * len(n_words) + owners[order])
+    bounds = np.searchsorted(uses, np.arange(len(keys) + 1) * len(n_words))
+    words = np.split(ids, first_words[1:-1])
+    return _Index(keys, bounds, uses % len(n_words), words, items["item_id"].to_numpy())
+
+
+def _signs(n_words: np.ndarray) -> np.ndarray:
+    return np.minimum(_SIGNS, _least_matches(n_words))
+
+
+def _hits(ids: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of words that are among ``keys``, and which key each is."""
+    at = np.minimum(np.searchsorted(keys, ids), len(keys) - 1)
+    hits = np.flatnonzero(keys[at] == ids)
+    return hits, at[hits]
 
 
 def _counted(batches: Iterable[pa.RecordBatch], keys: np.ndarray) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(len(keys), np.int64)
     for batch in batches:
-        seeds, text, _ = _seeds(*plain_words(batch.column("text")))
-        at = np.minimum(np.searchsorted(keys, seeds), len(keys) - 1)
-        hit = keys[at] == seeds
-        counts += np.bincount(np.unique(text[hit] * len(keys) + at[hit]) % len(keys), minlength=len(keys))
+        counts += np.bincount(_hits(plain_words(batch.column("text"))[0], keys)[1], minlength=len(keys))
     found = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], names=["seed", "n_docs"])
+    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], names=["word", "n"])
 
 
-def _aligned(batches: Iterable[pa.RecordBatch], index) -> Iterator[pa.RecordBatch]:
-    keys, bounds, owners, positions, items, item_ids = index.value
+def _suspects(ids: np.ndarray, first_words: np.ndarray, index: _Index) -> Iterator[tuple[int, int, int]]:
+    """Text, item and first word of every passage that has enough rare words of the item.
+
+    Passages start at multiples of the longest copy's length and are twice as long, so that each
+    copy lies within one.
+    """
+    n_words = np.array([len(item) for item in index.items])
+    signs, reach = _signs(n_words), _reach(n_words)
+    hits, keys = _hits(ids, index.keys)
+    texts = np.searchsorted(first_words, hits, side="right") - 1
+    uses = np.diff(index.bounds)[keys]
+    firsts = np.flatnonzero(np.diff(texts, prepend=-1))
+    cuts = firsts[1:][np.diff(np.cumsum(uses)[firsts] // _HITS) > 0]
+    for part in np.split(np.arange(len(hits)), cuts):
+        ends = np.cumsum(uses[part])
+        hit = np.repeat(part, uses[part])
+        use = np.arange(len(hit)) + np.repeat(index.bounds[keys[part]] - ends + uses[part], uses[part])
+        pair = texts[hit] * len(n_words) + index.owners[use]
+        order = np.argsort(pair, kind="stable")
+        pair, word = pair[order], hits[hit[order]]
+        last = np.arange(len(pair)) + signs[pair % len(n_words)] - 1
+        first = np.flatnonzero(last < len(pair))
+        last = last[first]
+        first = first[(pair[first] == pair[last]) & (word[last] - word[first] < reach[pair[first] % len(n_words)])]
+        text, item = np.divmod(pair[first], len(n_words))
+        block = (word[first] - first_words[text]) // reach[item]
+        found = np.concatenate([np.stack([text, item, b]) for b in (block, np.maximum(block - 1, 0))], axis=1)
+        for text, item, block in np.unique(found, axis=1).T.tolist():
+            yield text, item, block * int(reach[item])
+
+
+def _may_match(item: np.ndarray, passage: np.ndarray) -> bool:
+    """Whether enough of the item's words, in any order, lie as close together as in a copy."""
+    least, inside = int(_least_matches(len(item))), np.flatnonzero(np.isin(passage, item))
+    return bool((inside[least - 1 :] - inside[: max(0, len(inside) - least + 1)] < _reach(len(item))).any())
+
+
+def _aligned(batches: Iterable[pa.RecordBatch], index: Broadcast[_Index]) -> Iterator[pa.RecordBatch]:
+    items, item_ids = index.value.items, index.value.item_ids
     for batch in batches:
         ids, first_words = plain_words(batch.column("text"))
-        seeds, text, position = _seeds(ids, first_words)
-        at = np.minimum(np.searchsorted(keys, seeds), len(keys) - 1)
-        hit = np.flatnonzero(keys[at] == seeds)
-        uses = bounds[at[hit] + 1] - bounds[at[hit]]
-        hit = np.repeat(hit, uses)
-        use = bounds[at[hit]] + np.arange(len(hit)) - np.repeat(np.cumsum(uses) - uses, uses)
-        owner, start = owners[use], position[hit] - positions[use]
-        order = np.lexsort((owner, text[hit]))
-        pair = text[hit][order] * len(items) + owner[order]
-        found = []
-        for own in np.split(order, np.flatnonzero(np.diff(pair)) + 1) if len(order) else ():
-            doc, item = text[hit[own[0]]], items[owner[own[0]]]
-            words = ids[first_words[doc] : first_words[doc + 1]]
-            best = (0.0, 0, 0)
-            for low, high in _places(start[own], len(item)):
-                begin = max(0, low - len(item) // 2)
-                share, first, last = align(item, words[begin : high + len(item) + len(item) // 2])
-                best = max(best, (share, begin + first, begin + last))
-            if best[0] >= LIKE:
-                found.append((batch.column("doc_id")[int(doc)].as_py(), int(item_ids[owner[own[0]]]), *best))
+        best = {}
+        for text, item, begin in _suspects(ids, first_words, index.value):
+            end = min(begin + 2 * int(_reach(len(items[item]))), first_words[text + 1] - first_words[text])
+            passage = ids[first_words[text] + begin : first_words[text] + end]
+            known = best.get((text, item), (0.0, 0, 0))
+            if known[0] < 1 and _may_match(items[item], passage):
+                share, first, last = align(items[item], passage)
+                if share > known[0]:
+                    best[text, item] = share, begin + first, begin + last
+        found = [
+            (batch.column("doc_id")[text].as_py(), int(item_ids[item]), *place)
+            for (text, item), place in best.items()
+            if place[0] >= LIKE
+        ]
         columns = list(zip(*found, strict=True)) or [()] * 5
         kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64())
         arrays = [pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)]
@@ -123,39 +186,30 @@ def _aligned(batches: Iterable[pa.RecordBatch], index) -> Iterator[pa.RecordBatc
 
 
 def _leaks_of(texts: DataFrame, items: pa.Table) -> DataFrame:
-    ids, first_words = plain_words(items["text"])
-    seeds, owners, positions = _seeds(ids, first_words)
-    keys, at = np.unique(seeds, return_inverse=True)
-    n_docs = np.zeros(len(keys), np.int64)
-    counts = texts.mapInArrow(partial(_counted, keys=keys), "seed long, n_docs long").groupBy("seed").agg(F.sum("n_docs"))
-    for seed, n in counts.collect():  # one number per seed of the items in hand
-        n_docs[seed] = n
-    rarest = np.full(items.num_rows, np.iinfo(np.int64).max)
-    np.minimum.at(rarest, owners, n_docs[at])
-    rare = np.flatnonzero(n_docs[at] <= _RARE * np.maximum(rarest[owners], 1))
-    rare = rare[np.argsort(at[rare], kind="stable")]
-    keys, firsts = np.unique(seeds[rare], return_index=True)
-    words = [ids[a:b] for a, b in zip(first_words[:-1], first_words[1:], strict=True)]
-    index = (keys, np.append(firsts, len(rare)), owners[rare], positions[rare], words, items["item_id"].to_numpy())
-    shared = texts.sparkSession.sparkContext.broadcast(index)  # at most ITEMS_AT_ONCE items
+    keys = np.unique(plain_words(items["text"])[0])
+    n = np.zeros(len(keys), np.int64)
+    counts = texts.mapInArrow(partial(_counted, keys=keys), "word long, n long").groupBy("word").agg(F.sum("n"))
+    for word, count in counts.collect():  # one number per word of the items in hand
+        n[word] = count
+    shared = texts.sparkSession.sparkContext.broadcast(_index_of(items, keys, n))  # at most ITEMS_AT_ONCE items
     return texts.mapInArrow(partial(_aligned, index=shared), _SCHEMA)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", items_at_once: int = ITEMS_AT_ONCE) -> DataFrame:
     """Benchmark items found in documents: doc_id, item_id, similarity, first_word, last_word.
 
-    Seeds are five-word runs of the items. They are counted over all documents, and an item is
-    looked for by its rare ones: those in at most 20 times as many documents as its rarest seed,
-    so that phrases common everywhere start no search, while an item copied everywhere is still
-    found. Where a seed matches, the item is aligned with the words around it, and is reported
-    if the alignment matches at least 0.75 of its words. Positions count words of letters and
-    digits from 0.
+    An item is looked for by its rarest words: as many as a copy can lack, and three more. Where
+    three of them lie close together, the item is aligned with the words around them, and is
+    reported if the alignment matches at least 0.75 of its words. No such copy is without three of
+    these words, so how common an item or its words are changes the time taken, not the result.
+    Positions count words of letters and digits from 0.
 
     Documents are read in place and never shuffled. Items are held in memory by every task, up
     to ``items_at_once`` of them; larger benchmarks are searched for in several such blocks.
 
-    Null and empty texts leak nothing. Items without an id or with fewer than five words aren't
-    looked for; repeated items and repeated rows are reported once each. Other columns are ignored.
+    Null and empty texts leak nothing. Items without an id or a word aren't looked for; those of a
+    few words are found wherever these follow one another, also by chance. Repeated items and
+    repeated rows are reported once each. Other columns are ignored.
     """
     texts = docs.select("doc_id", F.col(text_col).alias("text"))
     items = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
@@ -163,7 +217,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
     found = None
     for block in range(blocks):
         some = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).orderBy("item_id").toArrow()
-        if len(_seeds(*plain_words(some["text"]))[0]):
+        if len(plain_words(some["text"])[0]):
             leaks = _leaks_of(texts, some)
             found = leaks if found is None else found.unionByName(leaks)
     return docs.sparkSession.createDataFrame([], _SCHEMA) if found is None else found

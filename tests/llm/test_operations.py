@@ -115,6 +115,20 @@ def test_leaks(spark):
     assert contamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_of_an_edited_copy_in_many_documents(spark):
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
+    item = [word() for _ in range(30)]
+    edited = [*item[:14], "other", *item[15:]]
+    rows = [(i, " ".join([word() for _ in range(50)] + (item if i == 0 else edited)), "s") for i in range(80)]
+    rows += [(100, " ".join(word() for _ in range(80)), "s")]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    for some in (rows, rows[1:]):  # beside a verbatim copy, and without any
+        got = contamination.find_leaks(spark.createDataFrame(some, SCHEMA), benchmark).collect()
+        assert sorted(r.doc_id for r in got) == [i for i, _, _ in some if i < 100]
+        assert all(r.similarity == (1 if r.doc_id == 0 else 29 / 30) for r in got)
+
+
 def test_quality_measures(spark):
     rows = documents() + [(90, "| Home | About | Log in |\n" * 3 + "A sentence of plain words, twice. " * 2, "s")]
     for r in quality_rules.apply_quality_rules(spark.createDataFrame(rows, SCHEMA)).collect():
