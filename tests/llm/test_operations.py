@@ -129,6 +129,28 @@ def test_leaks_of_an_edited_copy_in_many_documents(spark):
         assert all(r.similarity == (1 if r.doc_id == 0 else 29 / 30) for r in got)
 
 
+def test_leaks_of_short_items(spark):
+    """A quarter of the words changed, so that no long run is left; the texts are made up."""
+    words = [f"w{i}" for i in range(16)]
+    edited = [f"other{i}" if i % 4 == 3 else w for i, w in enumerate(words)]
+    spread = [w for i, w in enumerate(words) if i % 5 != 4 for w in ([w, "more"] if i % 5 == 1 else [w])]
+    less = [f"other{i}" if i % 3 == 2 else w for i, w in enumerate(words)]
+    items = [(1, " ".join(words)), (2, "Plain answer"), (3, "春の海は静かで、鳥は浜辺で眠っていた。"), (4, "?!"), (5, "ทะเลสงบในฤดูใบไม้ผลิ")]
+    texts = [edited, spread, less, ["a", "plain", "answer."], ["plain", "old", "answer"], ["昨日、春の海はとても静かで鳥は浜で眠っていた。それから"]]
+    rows = [(i, "so it was " * 9 + " ".join(text), "s") for i, text in enumerate([*texts, ["และทะเลสงบในฤดูใบไม้ผลิแล้ว"]])]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = contamination.find_leaks(spark.createDataFrame(rows, SCHEMA), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(0, 1), (1, 1), (3, 2), (5, 3), (6, 5)}
+
+
+def test_a_chance_match_beside_a_copy_hides_no_leak(spark):
+    """16 of 20 words within 21, and two words on, one more of the item; the text is made up."""
+    text = "w0 w1 w2 w3 a w4 w5 w6 b w7 w8 w9 c w10 w11 w12 d w13 w14 e w15 f w16"
+    benchmark = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(20)))], "item_id long, text string")
+    (got,) = contamination.find_leaks(spark.createDataFrame([(1, text, "s")], SCHEMA), benchmark).collect()
+    assert (got.similarity, got.first_word, got.last_word) == (16 / 21, 0, 20)
+
+
 def test_quality_measures(spark):
     rows = documents() + [(90, "| Home | About | Log in |\n" * 3 + "A sentence of plain words, twice. " * 2, "s")]
     for r in quality_rules.apply_quality_rules(spark.createDataFrame(rows, SCHEMA)).collect():
