@@ -22,6 +22,8 @@ BOILERPLATE = (
     "terms of service",
     "terms of use",
 )
+_ANY_PHRASE = "|".join(BOILERPLATE)
+_WHOLE_PHRASES = rf"(?<![\p{{L}}\p{{M}}\p{{N}}])(?:{_ANY_PHRASE})(?![\p{{L}}\p{{M}}\p{{N}}])"
 
 
 def line_passes(line: Column) -> Column:
@@ -29,15 +31,18 @@ def line_passes(line: Column) -> Column:
 
     Punctuation: a symbol for every tenth character at most, and no more than one word in four
     that shouts (ends in two or more exclamation or question marks). Navigation: fewer than
-    three separators between short items. Boilerplate: none of :data:`BOILERPLATE`.
+    three separators between short items. Boilerplate: fewer than one word in four belongs to
+    phrases of :data:`BOILERPLATE`, so that prose may mention them.
     """
+    words = F.regexp_count(line, F.lit(r"\S+"))
+    phrases = F.array_join(F.regexp_extract_all(F.lower(line), F.lit(_WHOLE_PHRASES), F.lit(0)), " ")
     shouts = F.regexp_count(line, F.lit(r"[!?]{2,}"))
     separators = F.regexp_count(line, F.lit(r"\s[|>»·]\s"))
     return (
         (F.regexp_count(line, F.lit(_SYMBOLS)) * 10 <= F.length(line))
-        & (shouts * 4 <= F.regexp_count(line, F.lit(r"\S+")))
+        & (shouts * 4 <= words)
         & (separators < 3)
-        & ~F.lower(line).rlike("|".join(BOILERPLATE))
+        & ~(F.lower(line).rlike(_ANY_PHRASE) & (F.regexp_count(phrases, F.lit(r"\S+")) * 4 >= words))
     )
 
 

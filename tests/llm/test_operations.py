@@ -165,6 +165,22 @@ def test_quality_measures(spark):
         assert r.doc_id != 90 or "Log in" not in r.clean_text
 
 
+def test_prose_may_mention_boilerplate(spark):
+    """Phrases inside words or in passing cost no line, while lines of page furniture go; all are made up."""
+    prose = " ".join(f"Visitor{i} found page{i}, catalog in hand{i}." for i in range(12))
+    mention = f"{prose} Later they had to log in again, as the privacy policy asked."
+    furniture = [
+        "© 2020 Example Inc. All rights reserved.",
+        "Log in to comment",
+        "Please enable JavaScript to view this page.",
+        "By using this site you agree to our Terms of Service and Privacy Policy.",
+    ]
+    rows = [(1, prose, "s"), (2, mention, "s"), (3, "\n".join([furniture[0], mention, *furniture[1:]]), "s"), (4, "Dialog in", "s")]
+    got = {r.doc_id: r for r in quality_rules.apply_quality_rules(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert {i: r.clean_text for i, r in got.items()} == {1: prose, 2: mention, 3: mention, 4: "Dialog in"}
+    assert got[1].kept and got[2].kept and got[3].kept
+
+
 def test_quality_model_on_texts_it_has_not_seen(spark):
     rng = random.Random(2)
     prose = lambda: " ".join(rng.choice(["the", "sea", "was", "calm,", "and", "gulls", "slept."]) + rng.choice("aeiou") for _ in range(80))
