@@ -1,4 +1,4 @@
-"""Removal of repeated byte strings, found as by a suffix array built in refined buckets."""
+"""Removal of repeated byte strings, found by fingerprints of windows that share an anchor."""
 
 from __future__ import annotations
 
@@ -52,11 +52,9 @@ def _suffix_prefixes(batches: Iterable[pa.RecordBatch], length: int) -> Iterator
 
 
 def _refined(prefixes: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket identifiers at the full length, and how many suffixes each text holds.
+    """A fingerprint of every ``length``-byte window, and how many windows each text holds.
 
-    Each round gives a suffix the pair of its own identifier and the one at the offset where its
-    bucket's prefix ends, which doubles the prefix; ``fingerprints.byte_runs`` reuses the
-    identifiers of every round in the next. They derive from content, so that all tasks agree on them.
+    They derive from content alone, so that all tasks agree on them.
     """
     sizes = np.fromiter(map(len, prefixes), np.int64, len(prefixes))
     begins = np.cumsum(sizes) - sizes
@@ -96,10 +94,10 @@ def remove_repeated_substrings(docs: DataFrame, text_col: str = "text", length:
     n_bytes, n_removed, n_spans (maximal removed runs), kept (the remaining bytes, which may cut
     a character) and its SHA-256.
 
-    Suffixes start in buckets by a short prefix that their content picks. Buckets with one
-    member are settled at once; the others are refined by the identifiers of later offsets until
-    the buckets agree on ``length`` bytes, then sorted by position. Buckets with more than
-    ``hot`` members are spread over many tasks.
+    Windows of ``length`` bytes start in buckets by their anchor, a third of the window that its
+    content picks. Buckets with one member are settled at once; windows of the others are equal if
+    their fingerprints are, and are then sorted by position. Buckets with more than ``hot`` members
+    are spread over many tasks.
 
     Null and empty texts have no bytes. A document without an id is kept whole and causes no
     removal elsewhere. Repeated rows of a document count as one. Other columns are ignored.
