@@ -183,19 +183,20 @@ def _splits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in batch.column("path").to_pylist():
             system, own = open_file_system(path)
             with system.open_input_file(own) as file:
-                members = [m for m in zip_members(file) if m.stored]
+                members = zip_members(file)
                 cuts = {}
                 for member in members:
-                    if re.search(r"\.cdxj?$", member.name):
+                    if member.stored and re.search(r"\.cdxj?$", member.name):
                         for line in file.read_at(member.size, _data_at(file, member)).splitlines():
                             place = json.loads(line[line.index(b"{") :])
                             cuts.setdefault(place["filename"], []).append(int(place["offset"]))
                 for member in members:
                     if not re.search(r"\.warc(\.gz)?$", member.name):
                         continue
-                    base, begin = _data_at(file, member), 0
+                    base, begin = _data_at(file, member) if member.stored else member.header_at, 0
+                    places = sorted(cuts.get(member.name.rpartition("/")[2], [])) if member.stored else []
                     ranges = []
-                    for cut in [*sorted(cuts.get(member.name.rpartition("/")[2], [])), member.size]:
+                    for cut in [*places, member.size]:
                         if cut - begin >= _SPLIT or cut == member.size > begin:
                             ranges.append((begin, cut))
                             begin = cut
@@ -206,6 +207,7 @@ def _splits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                 "begin": [base + a for a, _ in ranges],
                                 "length": [b - a for a, b in ranges],
                                 "zipped": [member.name.endswith(".gz")] * len(ranges),
+                                "stored": [member.stored] * len(ranges),
                             }
                         )
 
@@ -250,8 +252,11 @@ def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split in batch.to_pylist():
             system, own = open_file_system(split["path"])
             with system.open_input_file(own) as file:
-                file.seek(split["begin"])
-                part: BinaryIO = io.BufferedReader(_Range(file, split["length"]), 1 << 20)
+                if split["stored"]:
+                    file.seek(split["begin"])
+                    part: BinaryIO = io.BufferedReader(_Range(file, split["length"]), 1 << 20)
+                else:
+                    part = _unpacked(file, split["begin"])
                 rows, held = [], 0
                 for row in parse_records(gzip.GzipFile(fileobj=part) if split["zipped"] else part):
                     rows.append(row)
@@ -263,6 +268,12 @@ def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     yield _as_batch(rows, names, kinds)
 
 
+def _unpacked(file: pa.NativeFile, header_at: int) -> BinaryIO:
+    """The content of a compressed member; fails if it can't be unpacked."""
+    package = zipfile.ZipFile(file)
+    return package.open(next(info for info in package.infolist() if info.header_offset == header_at))
+
+
 def _as_batch(rows: list[tuple], names: list[str], kinds: list[pa.DataType]) -> pa.RecordBatch:
     arrays = [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
     return pa.RecordBatch.from_arrays(arrays, names=names)
@@ -291,7 +302,8 @@ def read_archives(paths: DataFrame) -> DataFrame:
     case hexadecimal SHA-256; both of the full payload, for revisits as their headers state
     them) and payload (null for revisits). Packages are never extracted: a first pass reads the
     ZIP and ZIP64 directories and the indexes, and ranges of stored archives are then read by as
-    many tasks as there are ranges. An archive without an index is one range. Null paths are left out.
+    many tasks as there are ranges. An archive without an index is one range, as is one that the
+    package holds compressed, which is unpacked while it is read. Null paths are left out.
     """
-    splits = paths.where("path IS NOT NULL").mapInArrow(_splits, "path string, begin long, length long, zipped boolean")
+    splits = paths.where("path IS NOT NULL").mapInArrow(_splits, "path string, begin long, length long, zipped boolean, stored boolean")
     return stored(splits, "archive-ranges").repartition("path", "begin").mapInArrow(_read, _RECORDS)

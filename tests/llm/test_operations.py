@@ -1,5 +1,6 @@
 """Text operations against plain Python versions, round trips and held-out accuracy."""
 
+import gzip
 import hashlib
 import itertools
 import os
@@ -238,8 +239,9 @@ def test_zip64_directory(spark, tmp_path):
             package.writestr(f"{i}", b"")
         package.writestr("archive/a.warc", record * 2)
         package.writestr("archive/packed.warc", record, zipfile.ZIP_DEFLATED)
+        package.writestr("archive/packed.warc.gz", gzip.compress(record) * 2, zipfile.ZIP_DEFLATED)
     got = web_archives.read_archives(spark.createDataFrame([(str(path),)], "path string")).collect()
-    assert [(r.record_id, bytes(r.payload)) for r in got] == [("urn:x", b"abc")] * 2
+    assert [(r.record_id, bytes(r.payload)) for r in got] == [("urn:x", b"abc")] * 5
 
 
 @pytest.mark.parametrize("table", ["odd", "sf0.001"])
