@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from runledger.llm import (
     byte_bpe,
     contamination,
+    language_model,
     lines,
     near_duplicates,
     passages,
@@ -50,9 +51,9 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.apply_quality_rules(read_table(spark, folder, "documents")).drop("clean_text")
 
 
-def held_out() -> Column:
-    """The quarter of documents whose labels no model may learn from."""
-    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
+def held_out(folds: int = 4) -> Column:
+    """The share of documents, a quarter by default, that no model may learn from."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds == 2
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,6 +80,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.link_near_duplicates(read_table(spark, folder, "documents"))
 
 
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document's text is by a language model learnt from six sevenths of them."""
+    docs = read_table(spark, folder, "documents")
+    model = language_model.fit_language_model(docs.where(~held_out(7)))
+    return language_model.score_texts(docs, model).withColumn("held_out", held_out(7))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and how much of it."""
     return contamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
