@@ -14,6 +14,7 @@ from runledger.llm import (
     lines,
     near_duplicates,
     passages,
+    phrases,
     quality_model,
     quality_rules,
     shards,
@@ -87,6 +88,11 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.score_texts(docs, model).withColumn("held_out", held_out(7))
 
 
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(read_table(spark, folder, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and how much of it."""
     return contamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
