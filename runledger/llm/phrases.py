@@ -145,7 +145,7 @@ def count_phrases(texts: DataFrame, least: int, share: int = 8) -> DataFrame:
 
     ``texts`` has text and lang_key. One document in ``share`` is in the sample.
     """
-    parts = parts_for(texts)
+    parts = parts_for(texts, LONGEST)
     sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0)
     proposed = _bitmap(_count(sample, 1 + parts // share, max(2, least // share)).where("words > 0"))
     counted = _count(texts, parts, least, proposed)

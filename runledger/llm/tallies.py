@@ -20,9 +20,9 @@ PART_BYTES = 32 << 20  # text whose ids make up one part
 _GATHERED = 1 << 20  # ids that a task holds before it passes them on
 
 
-def parts_for(docs: DataFrame) -> int:
-    """How many parts the ids of all texts need."""
-    return 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
+def parts_for(docs: DataFrame, kinds: int = 1) -> int:
+    """How many parts the ids of all texts need, with so many ids a word."""
+    return 1 + kinds * (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
 
 
 def blocks(column: pa.Array, stops: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int, bool]]:
