@@ -19,6 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,8 @@ _END = np.int64(-1)  # the token that ends every text
 _COMMON = 500_000  # words with a greater share of all tokens than one in so many are known to every task
 _WORDS = "part int, ids array<long>, counts array<long>, endings array<int>"
 _PAIRS = "part int, pairs array<long>, counts array<long>"
-_ASKED = "part int, doc_ids array<long>, text_keys array<long>, sizes array<int>, ids array<long>"
+_ASKED = "part int, block long, doc_ids array<long>, text_keys array<long>, sizes array<int>, ids array<long>"
+_ANSWERED = "block long, doc_ids array<long>, text_keys array<long>, n_known array<long>, log_counts array<double>"
 _SUMS = "doc_id long, text_key long, copies long, n_tokens long, n_known long, log_counts double, log_classes double"
 
 
@@ -234,6 +236,7 @@ def _found(sorted_ids: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _asked_words(common: np.ndarray, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All other words, to be looked up in the part of the vocabulary that has them."""
+    block = TaskContext.get().partitionId() << 40
     for batch in batches:
         doc_ids, text_keys = pc.fill_null(batch["doc_id"], 0).to_numpy(), batch["text_key"].to_numpy()
         missing = batch["doc_id"].is_null().to_numpy(zero_copy_only=False)
@@ -251,23 +254,37 @@ def _asked_words(common: np.ndarray, parts: int, batches: Iterator[pa.RecordBatc
             inner = pa.array(np.append(new[per_part], len(ids)).astype(np.int32))
             names = pa.array(doc_ids[rows[new]], mask=missing[rows[new]])
             lists = [(outer, names), (outer, pa.array(text_keys[rows[new]])), (outer, pa.array(sizes)), (inner, pa.array(ids))]
-            columns = [pa.array(part[new[per_part]].astype(np.int32)), *(pa.ListArray.from_arrays(*x) for x in lists)]
-            yield pa.RecordBatch.from_arrays(columns, ["part", "doc_ids", "text_keys", "sizes", "ids"])
+            block += 1
+            columns = [pa.array(part[new[per_part]].astype(np.int32)), pa.array(np.full(len(per_part), block)), *(pa.ListArray.from_arrays(*x) for x in lists)]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "block", "doc_ids", "text_keys", "sizes", "ids"])
 
 
 def _looked_up(asked: pa.Table, words: pa.Table) -> pa.Table:
-    counts = flat(words["counts"]) if words.num_rows else np.zeros(0, np.int64)
-    at, known = _found(flat(words["ids"]) if words.num_rows else counts, flat(asked["ids"]) if asked.num_rows else counts[:0])
-    sizes = flat(asked["sizes"]) if asked.num_rows else np.zeros(0, np.int64)
+    """The counts of the words asked for, added up for each text; one row for each row of ``asked``."""
+    if not asked.num_rows or not words.num_rows:
+        asked = asked[:0]
+    ids, sizes = flat(asked["ids"]), flat(asked["sizes"])
     texts = np.repeat(np.arange(len(sizes)), sizes)
+    at, known = _found(flat(words["ids"]), ids)
     n_known = np.bincount(texts, known, len(sizes)).astype(np.int64)
-    logs = np.bincount(texts, np.where(known, np.log10(counts[at] + 1.0), 0) if len(counts) else np.zeros(len(at)), len(sizes)).astype(float)
-    some = pa.array(n_known > 0)
-    zeros = np.zeros(len(sizes), np.int64)
-    doc_ids, text_keys = (asked[name].combine_chunks().flatten() for name in ("doc_ids", "text_keys"))
-    columns = [doc_ids, text_keys, zeros, zeros, n_known, logs, zeros.astype(float)]
-    names = ["doc_id", "text_key", "copies", "n_tokens", "n_known", "log_counts", "log_classes"]
-    return pa.table(columns, names).filter(some)
+    logs = np.bincount(texts[known], np.log10(flat(words["counts"])[at[known]] + 1.0), len(sizes)).astype(float)
+    doc_ids = asked["doc_ids"].combine_chunks()
+    lists = [pa.ListArray.from_arrays(_edges(doc_ids), pa.array(values)) for values in (n_known, logs)]
+    return pa.table([asked["block"], doc_ids, asked["text_keys"], *lists], ["block", "doc_ids", "text_keys", "n_known", "log_counts"])
+
+
+def _edges(lists: pa.ListArray) -> pa.Array:
+    return pa.array(np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))).astype(np.int32))
+
+
+def _of_block(answers: pa.Table) -> pa.Table:
+    """One row for each text of a block, from the answers of all parts."""
+    names = ["doc_ids", "text_keys", "n_known", "log_counts"]
+    rows = pa.table([answers[name].combine_chunks().flatten() for name in names], ["doc_id", "text_key", "n_known", "log_counts"])
+    sums = rows.group_by(["doc_id", "text_key"]).aggregate([("n_known", "sum"), ("log_counts", "sum")])
+    none = np.zeros(sums.num_rows, np.int64)
+    columns = [sums["doc_id"], sums["text_key"], none, none, sums["n_known_sum"], sums["log_counts_sum"], none.astype(float)]
+    return pa.table(columns, ["doc_id", "text_key", "copies", "n_tokens", "n_known", "log_counts", "log_classes"])
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -281,7 +298,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     small = {"common": model.common, "clustered": model.clustered, "classes": model.classes, "steps": model.steps}
     known = texts.mapInArrow(partial(_sums_known, small), _SUMS)
     asked = texts.mapInArrow(partial(_asked_words, model.common[0], model.parts), _ASKED)
-    others = asked.groupBy("part").cogroup(model.vocabulary.groupBy("part")).applyInArrow(_looked_up, _SUMS)
+    others = asked.groupBy("part").cogroup(model.vocabulary.groupBy("part")).applyInArrow(_looked_up, _ANSWERED)
+    others = others.groupBy("block").applyInArrow(_of_block, _SUMS)
     sums = known.unionByName(others).groupBy("doc_id", "text_key").agg(
         *(F.sum(name).alias(name) for name in ("copies", "n_tokens", "n_known", "log_counts", "log_classes"))
     )
