@@ -9,7 +9,7 @@ greatest ``line_no``; arrival order never matters.
 Shuffle plan: de-duplication groups by (run_id, line_no), which spreads even a run holding a
 large share of all lines evenly over tasks. Per-run results are aggregates with partial
 aggregation, so each task sends at most one row per run. Joins of lines to per-run metadata
-are on run_id; adaptive execution splits the partitions of very large runs (skew join).
+are on run_id and a salt, so that a very large run is spread over tasks.
 """
 
 from __future__ import annotations
@@ -186,6 +186,15 @@ def run_lines(log_lines: DataFrame, log_files: DataFrame, info: DataFrame) -> Da
     return from_files.unionByName(streamed)
 
 
+def lines_of(log_lines: DataFrame, log_files: DataFrame, info: DataFrame) -> DataFrame:
+    """:func:`run_lines` of the runs in ``info`` alone; lines of other runs are dropped before anything else."""
+    from_files = split_lines(chosen_files(log_files.join(info.select("run_id"), "run_id", "left_semi")), info)
+    without_file = info.join(log_files.select("run_id"), "run_id", "left_anti")
+    own = salted_join(log_lines, without_file.select("run_id"), ["run_id"], "line_no", "left_semi")
+    streamed = stream_lines(own, without_file).select("run_id", "task_key", "keyword", "line_no", "line")
+    return from_files.unionByName(streamed)
+
+
 # ---------------------------------------------------------------- searches
 
 

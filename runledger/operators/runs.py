@@ -66,14 +66,11 @@ def outcomes(
 ) -> DataFrame:
     """Every run classified, with the last keyword line of successful runs as ``output``."""
     statuses = with_status(run_state(task_runs), task_defs)
-    found = logs.last_match_by_task(task_runs, task_defs, log_lines, log_files).select("run_id", "output")
-    return statuses.join(found, "run_id", "left").select(
-        "run_id",
-        "task_key",
-        "exit_code",
-        "status",
-        F.when(F.col("status") == "success", F.col("output")).alias("output"),
-    )
+    successful = statuses.where("status = 'success'").select("run_id")
+    searched = logs.run_info(task_runs, task_defs).where("keyword IS NOT NULL").join(successful, "run_id", "left_semi")
+    found = logs.last_match_per_task_keyword(logs.lines_of(log_lines, log_files, searched))
+    results = searched.join(found, "run_id", "left").select("run_id", F.coalesce("output", F.lit("")).alias("output"))
+    return statuses.join(results, "run_id", "left").select("run_id", "task_key", "exit_code", "status", "output")
 
 
 def durations(task_runs: DataFrame) -> DataFrame:

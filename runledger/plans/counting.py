@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runledger.operators import audit, counts
+from runledger.operators import audit, counts, profiles
 from runledger.sources.tables import read_table, register_folder
 
 
@@ -17,6 +17,12 @@ def table_count(spark: SparkSession, folder: str, name: str = "log_lines") -> Da
     return counts.count_table(spark, name)
 
 
+def table_profile(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> DataFrame:
+    """Rows, nulls, distinct values and range of every column (default: of every table of the folder)."""
+    registered = register_folder(spark, folder)
+    return profiles.profile_tables(spark, list(names) if names is not None else registered)
+
+
 def catalog_scan(spark: SparkSession, folder: str, name: str = "nation") -> DataFrame:
     """A table resolved by name through the catalog, as every count reads it."""
     register_folder(spark, folder)

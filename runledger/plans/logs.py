@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from runledger.functions import text
 from runledger.operators import logs, sketches, templates
+from runledger.operators.joins import salted_join
 from runledger.session import fresh_path
 from runledger.sources.tables import read_table
 
@@ -145,13 +146,18 @@ def orphan_logs(spark: SparkSession, folder: str) -> DataFrame:
     return logs.orphans(runs, lines, files)
 
 
-def _failed_run_lines(spark: SparkSession, folder: str) -> DataFrame:
+def failed_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """What is needed to read the output of every failed run (see :func:`logs.run_info`)."""
     from runledger.operators import runs as runs_ops
 
-    runs, defs, lines, files = _t(spark, folder, "task_runs", "task_defs", "log_lines", "log_files")
+    runs, defs = _t(spark, folder, "task_runs", "task_defs")
     failed = runs_ops.with_status(runs_ops.run_state(runs), defs).where(F.col("status") == "failed")
-    all_lines = logs.run_lines(lines, files, logs.run_info(runs, defs))
-    return all_lines.join(failed.select("run_id"), "run_id", "left_semi")
+    return logs.run_info(runs, defs).join(failed.select("run_id"), "run_id", "left_semi")
+
+
+def _failed_run_lines(spark: SparkSession, folder: str) -> DataFrame:
+    lines, files = _t(spark, folder, "log_lines", "log_files")
+    return logs.lines_of(lines, files, failed_runs(spark, folder))
 
 
 def log_tail(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
@@ -161,14 +167,11 @@ def log_tail(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
 
 def log_error_signatures(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent error line shapes in the streamed output of failed runs."""
-    from runledger.operators import runs as runs_ops
-
-    runs, defs, lines = _t(spark, folder, "task_runs", "task_defs", "log_lines")
-    failed = runs_ops.with_status(runs_ops.run_state(runs), defs).where(F.col("status") == "failed")
-    errors = logs.matching_lines(
-        logs.first_copies(lines), logs.run_info(runs, defs), text.mentions_error, logs.known_families(defs)
-    )
-    return sketches.top_signatures(errors.join(failed.select("run_id"), "run_id", "left_semi"), k)
+    lines, defs = _t(spark, folder, "log_lines", "task_defs")
+    failed = failed_runs(spark, folder)
+    own = salted_join(lines, failed.select("run_id"), ["run_id"], "line_no", "left_semi")
+    errors = logs.matching_lines(logs.first_copies(own), failed, text.mentions_error, logs.known_families(defs))
+    return sketches.top_signatures(errors, k)
 
 
 def log_error_signatures_approx(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:

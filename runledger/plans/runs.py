@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.operators import prediction, readiness, runs, upserts
+from runledger.operators import logs, prediction, printed, readiness, reruns, runs, similar_failures, snapshots, upserts
 from runledger.plans import logs as log_jobs
 from runledger.session import fresh_path
 from runledger.sources.tables import read_table
@@ -117,6 +117,48 @@ def table_freshness(spark: SparkSession, folder: str) -> DataFrame:
     return runs.table_freshness(r, d)
 
 
+def rerun_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Tasks to run again for each scheduled hour with a failure, those downstream included, in waves."""
+    r, d = _t(spark, folder, "task_runs", "task_defs")
+    return reruns.rerun_plan(r, d)
+
+
+def failure_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed runs in groups whose output looks alike, so that one cause raises one alert."""
+    lines, files = _t(spark, folder, "log_lines", "log_files")
+    failed = log_jobs.failed_runs(spark, folder)
+    return similar_failures.failure_groups(failed, logs.lines_of(lines, files, failed))
+
+
+def written_rows_reconcile(spark: SparkSession, folder: str, unplaced_path: str | None = None) -> DataFrame:
+    """Rows that runs say they wrote to each table between two audits, against its growth.
+
+    Reports that no two audits enclose are written to a table of their own.
+    """
+    history, lines, files, r, d = _t(spark, folder, "count_snapshots", "log_lines", "log_files", "task_runs", "task_defs")
+    reports = printed.write_reports(printed.lines_with(lines, files, logs.run_info(r, d), "rows_written="))
+    stored = fresh_path(spark, "write-reports")
+    reports.write.parquet(stored)
+    result, unplaced = printed.reconcile_written(spark.read.parquet(stored), snapshots.changes(history))
+    unplaced.write.mode("errorifexists").parquet(unplaced_path or fresh_path(spark, "unplaced-write-reports"))
+    return result
+
+
+def task_result_records(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Results that runs print as JSON, as a typed table; broken ones go to a quarantine table.
+
+    The tables are written as ``results`` and ``quarantine`` under ``out_path``.
+    """
+    lines, files, r, d = _t(spark, folder, "log_lines", "log_files", "task_runs", "task_defs")
+    base = out_path or fresh_path(spark, "task-results")
+    found = printed.task_results(printed.lines_with(lines, files, logs.run_info(r, d), printed.RESULT))
+    found.write.mode("errorifexists").partitionBy("sound").parquet(f"{base}/all")
+    found = spark.read.schema(found.schema).parquet(f"{base}/all")
+    found.where("sound").select("run_id", "line_no", "status", "rows", "batch").write.parquet(f"{base}/results")
+    found.where("NOT sound").select("run_id", "line_no", "line").write.parquet(f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/results")
+
+
 def run_failure_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Failure probability of every unfinished run, from a model trained on finished runs."""
     r, d, lines = _t(spark, folder, "task_runs", "task_defs", "log_lines")

@@ -105,3 +105,25 @@ def last_match(lines: dict[int, str], keyword: str) -> str:
         if keyword in lines[no]:
             found = lines[no]
     return found
+
+
+def run_states(folder: str) -> dict:
+    """Each run's preferred report, with its status as one more value."""
+    runs = load(folder, "task_runs").astype(object).where(lambda d: d.notna(), None)
+    skips = load(folder, "task_defs").set_index("task_key")["skip_exit_codes"].to_dict()
+    best: dict = {}
+    for r in runs.itertuples(index=False):
+        if r.run_id not in best or _pref(r) > _pref(best[r.run_id]):
+            best[r.run_id] = r
+    out = {}
+    for run_id, r in best.items():
+        skip = skips.get(r.task_key)
+        skip = [99] if skip is None else list(skip)
+        status = None if r.exit_code is None else "skipped" if r.exit_code in skip else "failed" if r.exit_code else "success"
+        out[int(run_id)] = (r, status)
+    return out
+
+
+def all_lines(folder: str) -> dict[int, dict[int, str]]:
+    """Every run's lines: those of its collected file, else its streamed ones."""
+    return stream_lines(folder) | {run: {} for run in load(folder, "log_files")["run_id"]} | file_lines(folder)
