@@ -6,7 +6,7 @@ carriage return. All functions work on flat arrays over a whole batch of texts.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -82,6 +82,18 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return all_bytes[ends[0] : ends[-1]], ends - ends[0]
 
 
+def sliced(batches: Iterable[pa.RecordBatch], text: str = "text", size: int = 2 * BLOCK) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, so that arrays over them stay small."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
+        first = 0
+        while first < batch.num_rows:
+            before = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, before + size, "right")))
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def byte_ids(data: np.ndarray) -> np.ndarray:
     """A random 64-bit id for each byte."""
     return _BYTE_IDS[data]

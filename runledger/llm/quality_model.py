@@ -106,7 +106,7 @@ def fit_on_sample(trusted: np.ndarray, unlabelled: np.ndarray, prior: float, ste
 
 
 def _sampled_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in fp.sliced(batches):
         features = text_features(batch.column("text")).tolist()
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("trusted"), pa.array(features, pa.list_(pa.float64()))],
@@ -145,10 +145,12 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, text_col: str = "text"
     return fit_on_sample(trusted, unlabelled, prior)
 
 
-def _scored(batches: Iterable[pa.RecordBatch], model: QualityModel) -> Iterator[pa.RecordBatch]:
+def _scored(batches: Iterable[pa.RecordBatch], model: QualityModel, text_col: str | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        score = pa.array(model.score(text_features(batch.column("text"))))
-        yield pa.RecordBatch.from_arrays([batch.column("document"), score], names=["document", "score"])
+        document = batch.column("document")
+        texts = pa.RecordBatch.from_arrays([batch.column("text") if text_col is None else document.field(text_col)], ["text"])
+        scores = [model.score(text_features(part.column("text"))) for part in fp.sliced([texts])]
+        yield pa.RecordBatch.from_arrays([document, pa.array(np.concatenate([*scores, np.zeros(0)]))], names=["document", "score"])
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -156,5 +158,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
 
     Scores go from 0 (bad) to 1 (good text). Only the text decides; null texts score as empty ones.
     """
-    rows = docs.select(F.struct(*(keep or ["doc_id"])).alias("document"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(partial(_scored, model=model), rows.select("document").schema.add("score", "double"))
+    keep = keep or ["doc_id"]
+    inside = text_col if keep.count(text_col) == 1 else None  # a text that is kept is sent once
+    rows = docs.select(F.struct(*keep).alias("document"), *([] if inside else [F.col(text_col).alias("text")]))
+    return rows.mapInArrow(partial(_scored, model=model, text_col=inside), rows.select("document").schema.add("score", "double"))
