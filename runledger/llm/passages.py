@@ -41,17 +41,27 @@ def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _partition_sketch(batches: Iterable[pa.RecordBatch], window: int, cells: int) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(_ROWS * cells, np.uint8)
-    for batch in batches:
+    """The cells that a partition counts in, by part; the rest of the sketch takes no memory."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    held: list[np.ndarray] = []
+
+    def counted() -> pa.RecordBatch:
+        at, counts = np.unique(np.concatenate(held), return_counts=True)
+        counts = np.minimum(counts, _MANY).astype(np.uint8)
+        parts, first = np.unique(at // _PART, return_index=True)
+        within, ends = (at % _PART).astype(np.uint32), np.append(first[1:], len(at))
+        pieces = [(pack(within[a:b].tobytes()), pack(counts[a:b].tobytes())) for a, b in zip(first, ends, strict=True)]
+        return pa.RecordBatch.from_pydict({"part": parts, "cells": [c for c, _ in pieces], "counts": [n for _, n in pieces]})
+
+    for batch in fp.sliced(batches):
         ids, first_words = _words(batch)
         for _, _, _, grams in fp.anchors(ids, first_words, window, _gram(window)):
-            for at in _cells(grams, cells):
-                at, more = np.unique(at, return_counts=True)
-                counts[at] = np.minimum(counts[at] + more, _MANY)
-    pack = zstandard.ZstdCompressor(level=1).compress
-    for part, begin in enumerate(range(0, len(counts), _PART)):
-        if (piece := counts[begin : begin + _PART]).any():
-            yield pa.RecordBatch.from_pydict({"part": [part], "counts": [pack(piece.tobytes())]})
+            held.extend(_cells(grams, cells))
+        if sum(map(len, held)) > _PART:
+            yield counted()
+            held = []
+    if held:
+        yield counted()
 
 
 def _merged_sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,14 +74,13 @@ def _merged_sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         return pa.RecordBatch.from_pydict({"part": [current], "twice": [twice], "many": [many]})
 
     for batch in batches:
-        for part, piece in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist(), strict=True):
-            piece = np.frombuffer(unpack(piece), np.uint8).astype(np.uint16)
-            if part == current:
-                total = np.minimum(total + piece, _MANY)
-                continue
-            if current is not None:
-                yield bits()
-            current, total = part, piece
+        for part, at, counts in zip(*(batch.column(name).to_pylist() for name in ("part", "cells", "counts")), strict=True):
+            if part != current:
+                if current is not None:
+                    yield bits()
+                current, total = part, np.zeros(_PART, np.uint16)
+            at = np.frombuffer(unpack(at), np.uint32)
+            total[at] = np.minimum(total[at] + np.frombuffer(unpack(counts), np.uint8), _MANY)
     if current is not None:
         yield bits()
 
@@ -84,7 +93,7 @@ def repeated_cells(docs: DataFrame, window: int, cells: int) -> tuple[np.ndarray
     aren't all set occurs once. The bitmaps have a fixed size, half a byte per cell.
     """
     merged = (
-        docs.mapInArrow(partial(_partition_sketch, window=window, cells=cells), "part long, counts binary")
+        docs.mapInArrow(partial(_partition_sketch, window=window, cells=cells), "part long, cells binary, counts binary")
         .repartition("part")
         .sortWithinPartitions("part")
         .mapInArrow(_merged_sketch, "part long, twice binary, many binary")
@@ -94,7 +103,7 @@ def repeated_cells(docs: DataFrame, window: int, cells: int) -> tuple[np.ndarray
     for row in merged.toLocalIterator():
         begin = row.part * _PART // 8
         for whole, piece in ((twice, row.twice), (many, row.many)):
-            whole[begin : begin + len(piece)] = np.frombuffer(piece, np.uint8)
+            whole[begin : begin + len(piece)] = np.frombuffer(piece, np.uint8)[: size - begin]
     return twice, many
 
 
@@ -104,7 +113,7 @@ def _set(bitmap: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 def _repeated_windows(batches: Iterable[pa.RecordBatch], window: int, cells: int, sketch) -> Iterator[pa.RecordBatch]:
     twice, many = sketch.value
-    for batch in batches:
+    for batch in fp.sliced(batches):
         doc_id = batch.column("doc_id").to_numpy(zero_copy_only=False)
         ids, first_words = _words(batch)
         whole = fp.runs(ids, window)
