@@ -306,4 +306,5 @@ def read_archives(paths: DataFrame) -> DataFrame:
     package holds compressed, which is unpacked while it is read. Null paths are left out.
     """
     splits = paths.where("path IS NOT NULL").mapInArrow(_splits, "path string, begin long, length long, zipped boolean, stored boolean")
-    return stored(splits, "archive-ranges").repartition("path", "begin").mapInArrow(_read, _RECORDS)
+    splits = stored(splits, "archive-ranges")
+    return splits.repartition(max(1, splits.count())).mapInArrow(_read, _RECORDS)

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tests.llm.samples import SCHEMA, documents
 
 from runledger.llm import byte_bpe, contamination, lines, near_duplicates, quality_model, quality_rules, shards, web_archives
@@ -214,7 +215,7 @@ def test_shards(spark):
     assert moved < 0.4 * grown.where("bytes > 0").count()  # a fifth has to move
 
 
-def test_archives(spark, tmp_path):
+def test_archives(spark, tmp_path, monkeypatch):
     page = "<p>ümlaut</p>" * 20
     rows = [(5, "http://a.example/ü b", page), (3, None, page), (4, "u", page), (6, "u", "tiny"), (7, "u", "tiny"), (8, "u", None), (8, "u", None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
@@ -227,6 +228,9 @@ def test_archives(spark, tmp_path):
         expected.append((f"urn:page:{i}", "revisit" if first else "response", first, len(data), sha(data)))
     assert got == sorted(expected, key=str)
     assert all(zipfile.ZipFile(r.path).testzip() is None for r in paths.collect())
+    monkeypatch.setattr(web_archives, "_SPLIT", 500)  # many ranges, which as many tasks read
+    readers = web_archives.read_archives(web_archives.write_archives(pages, str(tmp_path / "small"))).select(F.spark_partition_id()).distinct()
+    assert readers.count() > 3
     empty = web_archives.write_archives(pages.limit(0), str(tmp_path / "none"))
     assert web_archives.read_archives(empty).count() == 0
 
