@@ -299,12 +299,21 @@ def last_match_lines(log_lines: DataFrame, task_runs: DataFrame, task_defs: Data
     if not known_families(task_defs):
         return last_match(stream_lines(log_lines, run_info(task_runs, task_defs)), keyword)
 
+    return with_chosen_encoding(last_match_candidates(first_copies(log_lines), keyword), task_runs, task_defs)
+
+
+def last_match_candidates(lines: DataFrame, keyword: str) -> DataFrame:
+    """Per run: its last line containing ``keyword`` under each encoding, before its own encoding is known."""
+
     def aggs(line, hit, fam):
         return [F.max_by(line, F.when(hit, F.col("line_no"))).alias(f"output_{fam}")]
 
-    per_run = _per_family(first_copies(log_lines), keyword, aggs)
-    picked = _pick(per_run, task_runs, task_defs, ["output"])
-    return picked.select("run_id", F.coalesce("output", F.lit("")).alias("output"))
+    return _per_family(lines, keyword, aggs)
+
+
+def with_chosen_encoding(candidates: DataFrame, task_runs: DataFrame, task_defs: DataFrame) -> DataFrame:
+    """(run_id, output): of :func:`last_match_candidates`, the one by each run's encoding, '' when there is none."""
+    return _pick(candidates, task_runs, task_defs, ["output"]).select("run_id", F.coalesce("output", F.lit("")).alias("output"))
 
 
 def match_counts_lines(log_lines: DataFrame, task_runs: DataFrame, task_defs: DataFrame, keyword: str) -> DataFrame:

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,21 +38,19 @@ def evaluate(spark: SparkSession, table_name: object, condition: object, min_row
     df, reason = counts.resolve_table(spark, table_name)
     if df is None:
         return False, "missing_table"
-    try:
-        found = df.count()
-    except Exception:
-        return False, "missing_table"
     try:
         rows = qualifying(df, condition)
-    except (ParseException, AnalysisException):
-        return None, "error"
-    if min_rows is None or min_rows <= 0:
-        return True, None
+        if min_rows is not None and min_rows > 0:
+            return (True, None) if rows.count() >= min_rows else (False, "too_few_rows")
+        failed = False
+    except Exception:
+        failed = True
+    # only now is it worth a pass over the table to tell its own faults from the condition's
     try:
-        found = found if _blank(condition) else rows.count()
+        df.count()
     except Exception:
-        return None, "error"
-    return (True, None) if found >= min_rows else (False, "too_few_rows")
+        return False, "missing_table"
+    return (None, "error") if failed else (True, None)
 
 
 def check_all(spark: SparkSession, checks: DataFrame, max_workers: int = 6) -> DataFrame:

@@ -1,7 +1,10 @@
 """Stores that streams append to, and readiness checks that fail on their own."""
 
+import datetime as dt
 from pathlib import Path
 
+import pytest
+
 from runledger.operators import logs, upserts
 from runledger.session import fresh_path
 from runledger.streaming import jobs
@@ -42,6 +45,8 @@ def test_failing_condition_stops_only_its_own_check(spark):
         ("unknown column", "missing > 0", 1),
         ("too few", None, 99),
         ("none needed", "n < 0", 0),
+        ("none needed, fails on a row", "cast(word as int) > 0", 0),
+        ("none needed, unknown column", "missing > 0", 0),
     ]
     want = {
         "enough": (True, None, 3),
@@ -49,6 +54,8 @@ def test_failing_condition_stops_only_its_own_check(spark):
         "unknown column": (None, "error", None),
         "too few": (False, "too_few_rows", 5),
         "none needed": (True, None, 0),
+        "none needed, fails on a row": (True, None, None),
+        "none needed, unknown column": (None, "error", None),
     }
     for rows in ([(1, "1"), (2, "2")], [(3, "three"), (4, "4"), (0, "0")]):
         spark.createDataFrame(rows, "n int, word string").write.mode("append").parquet(feed)
@@ -56,3 +63,53 @@ def test_failing_condition_stops_only_its_own_check(spark):
         jobs.readiness(source, "t", checks, out, checkpoint, {"availableNow": True}).awaitTermination()
     got = {r.check_name: (r.ready, r.reason, r.qualifying_rows) for r in spark.read.parquet(out).collect()}
     assert got == want
+
+
+def test_late_reports_and_lines_correct_the_last_match(spark):
+    feed, raw, out, progress = (fresh_path(spark, name) for name in ("feed", "raw", "matches", "progress"))
+    defs = spark.createDataFrame([(1, "latin-1"), (2, "utf-8")], "task_key long, output_encoding string")
+    report = "run_id long, task_key long, logical_date timestamp, try_number int, hostname string, started_at timestamp, ended_at timestamp, exit_code int, reported_at timestamp"
+    batches = [
+        [(1, 0, "a key é".encode("latin-1")), (2, 0, b"key 0"), (3, 5, b"nothing")],
+        [(2, 1, b"no match"), (1, 1, b"key\xff  "), (1, 1, b"later copy")],
+        [(3, 2, b"key late"), (2, 4, b"key 4")],
+    ]
+    kept = {}
+    for batch in batches:
+        lines(spark, batch).write.mode("append").parquet(feed)
+        source = spark.readStream.schema(LINES).parquet(feed)
+        jobs.last_match(source, "key", raw, out, progress, 4, {"availableNow": True}).awaitTermination()
+        now = {p: p.stat().st_mtime_ns for p in Path(out).rglob("*.parquet")}
+        assert kept.items() <= now.items()  # earlier results stay as they were written
+        kept = now
+    read = lambda reports: dict(map(tuple, jobs.read_last_match(spark, out, spark.createDataFrame(reports, report), defs).collect()))
+    assert read([]) == {1: "key\\xff", 2: "key 4", 3: "key late"}
+    assert read([(1, 1, *[None] * 7)]) == {1: "keyÿ", 2: "key 4", 3: "key late"}
+
+
+def test_hourly_windows_survive_a_crash(spark, monkeypatch):
+    feed, out, final, progress = (fresh_path(spark, name) for name in ("feed", "hours", "final", "progress"))
+    at = lambda hour, minute=0: dt.datetime(2026, 10, 5, hour, minute)
+    batches = [
+        [(1, 0, at(1), at(1)), (1, 1, at(1), at(1)), (2, 0, at(2), at(2))],
+        [(1, 1, at(1), at(2)), (3, 0, at(3), at(3, 5)), (3, 1, at(1), at(3, 1))],
+        [(1, 2, at(2, 59), at(4)), (4, 0, at(4), at(6, 1))],
+    ]
+
+    def run():
+        source = spark.readStream.schema(LINES).parquet(feed)
+        return jobs.hourly_volume(source, out, progress, 3600, {"availableNow": True}, final).awaitTermination()
+
+    for number, batch in enumerate(batches):
+        rows = [(run_id, no, b"", emitted, received) for run_id, no, emitted, received in batch]
+        spark.createDataFrame(rows, LINES).write.mode("append").parquet(feed)
+        if number == 1:
+            # the batch stops before its windows are written, and the table is gone as well
+            Path(out).rename(out + "-lost")
+            with monkeypatch.context() as broken, pytest.raises(Exception, match="stopped for the test"):
+                broken.setattr(jobs.F, "timestamp_seconds", lambda _: (_ for _ in ()).throw(RuntimeError("stopped for the test")))
+                run()
+        run()
+    got = spark.read.parquet(out).select("window_start", "lines", "runs", "final")
+    assert sorted(map(tuple, got.collect())) == [(at(1), 2, 1, True), (at(2), 2, 2, True), (at(3), 1, 1, True)]
+    assert sorted(r.window_start for r in spark.read.parquet(final).collect()) == [at(1), at(2), at(3)]
