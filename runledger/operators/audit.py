@@ -41,11 +41,14 @@ def count_audit(
 
     Returns the snapshot written: one row per element of ``names``, repeats included, with
     count 0 for names that cannot be read. An empty list, a missing target or a target with
-    an unknown column raise before anything is written.
+    an unknown column raise before anything is written. So do null and empty names for a target
+    partitioned by table_name, as partitions can't tell them apart.
     """
     if not names:
         raise ValueError("an audit needs at least one table name")
     check_control_table(spark, target)
+    if "table_name" in sinks.partition_columns(spark, target) and not all(names):
+        raise ValueError(f"{target} is partitioned by table_name, which can't hold null and empty names")
     snapshot = counts.count_tables(spark, names, max_workers=max_workers)
     # counts are already local values, so writing cannot re-count the table being replaced
     snapshot = sinks.stamp(snapshot, sinks.utc_instant(as_of))

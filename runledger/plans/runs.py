@@ -108,8 +108,8 @@ def run_report_validation(spark: SparkSession, folder: str, quarantine_path: str
     r, d = _t(spark, folder, "task_runs", "task_defs")
     path = quarantine_path or fresh_path(spark, "run-report-quarantine")
     bad = runs.report_problems(r, d)
-    bad.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).select("run_id", "reported_at", "problem")
+    bad.drop("problem").write.mode("errorifexists").parquet(path)
+    return bad.select("run_id", "reported_at", "problem")
 
 
 def table_freshness(spark: SparkSession, folder: str) -> DataFrame:

@@ -153,3 +153,52 @@ def test_command_line_audit(spark, tables, capsys):
     assert _contents(spark, target) == sorted([(dup, 3), (empty, 0), ("missing_table", 0)])
     printed = capsys.readouterr().out.strip().splitlines()
     assert [line.split("\t")[:2] for line in printed] == [[dup, "3"], [empty, "0"], ["missing_table", "0"]]
+
+
+def test_partitions_cannot_hold_empty_names(spark, tables):
+    target = _control(spark, "table_name")
+    _seed(spark, target, [("b", 2, AS_OF)])
+    for name in ("", None):
+        with pytest.raises(ValueError, match="empty names"):
+            audit.count_audit(spark, [tables[0], name], target, as_of=AS_OF)
+    assert _contents(spark, target) == [("b", 2)]
+
+
+@pytest.mark.parametrize("single", [True, False])
+def test_each_partition_gets_one_file(spark, single):
+    target = _control(spark, "table_name")
+    rows = spark.range(400).selectExpr("id AS count", "timestamp'2026-10-01' AS insert_ts", "concat('t', id % 4) AS table_name")
+    sinks.overwrite_table(sinks.align_to(rows.repartition(5), spark, target), spark, target, single_file=single)
+    files = [path.rsplit("/", 2)[1] for path in spark.read.table(target).inputFiles()]
+    assert len(set(files)) == 4 and (len(files) == 4) == single
+
+
+@pytest.mark.parametrize("before", [None, "static"])
+@pytest.mark.parametrize("fails", [False, True])
+def test_partition_settings_hold_during_the_write_alone(spark, monkeypatch, before, fails):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    mode, hive = "spark.sql.sources.partitionOverwriteMode", "hive.exec.dynamic.partition.mode"
+    target = _control(spark, "table_name")
+    seen = []
+    write = DataFrameWriter.insertInto
+
+    def watched(self, *args, **options):
+        seen.append((spark.conf.get(mode), spark.conf.get(hive)))
+        if fails:
+            raise RuntimeError("disk full")
+        write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", watched)
+    if before:
+        spark.conf.set(mode, before)
+        spark.conf.set(hive, "strict")
+    try:
+        _seed(spark, target, [("a", 1, AS_OF)])
+        assert not fails
+    except RuntimeError:
+        assert fails
+    assert seen == [("dynamic", "nonstrict")]
+    assert (spark.conf.get(mode).lower(), spark.conf.get(hive, None)) == ("static", "strict" if before else None)
+    spark.conf.unset(mode)
+    spark.conf.unset(hive)

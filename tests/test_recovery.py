@@ -11,7 +11,7 @@ import pytest
 from conftest import data_dir
 
 from runledger.operators import graphs, similar_failures
-from runledger.plans import runs
+from runledger.plans import logs, runs
 
 
 def components(nodes, linked):
@@ -120,3 +120,19 @@ def test_failures_with_common_and_own_lines(spark):
     table = spark.createDataFrame(lines, "run_id long, line_no long, line string")
     got = similar_failures.failure_groups(table.select("run_id"), table)
     assert_grouped(shapes, [tuple(r) for r in got.collect()])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_outcomes_and_last_lines(spark, scale):
+    """Status and keyword line of every run, and the last lines of failed ones."""
+    folder = data_dir(scale)
+    lines, keywords, states = bruteforce.all_lines(folder), bruteforce.run_keywords(folder), bruteforce.run_states(folder)
+    want, tails = set(), set()
+    for run, (r, status) in states.items():
+        own, keyword = lines.get(run, {}), keywords[run][1]
+        output = bruteforce.last_match(own, keyword) if status == "success" and keyword is not None else None
+        want.add((run, r.task_key, r.exit_code, status, output))
+        if status == "failed":
+            tails |= {(run, no, i, own[no]) for i, no in enumerate(sorted(own, reverse=True)[:20])}
+    assert {tuple(r) for r in runs.run_outcomes(spark, folder).collect()} == want
+    assert {tuple(r) for r in logs.log_tail(spark, folder).collect()} == tails
