@@ -56,6 +56,20 @@ def count_audit(
     return snapshot.select(*SNAPSHOT_COLUMNS)
 
 
+def audit_changes(spark: SparkSession, names: Sequence[object], control: DataFrame, max_workers: int = 6) -> DataFrame:
+    """What a new audit of ``names`` would alter in the rows of ``control``, before anything is written.
+
+    One row per name with another count than before: ``added``, ``removed`` or ``changed``. A repeated name
+    counts once; an empty list is rejected, as an audit would.
+    """
+    if not names:
+        raise ValueError("an audit needs at least one table name")
+    new = counts.count_tables(spark, list(dict.fromkeys(names)), max_workers=max_workers).select("table_name", F.col("count").alias("new_count"))
+    old = control.select("table_name", F.col("count").alias("old_count"))
+    change = F.when(F.col("old_count").isNull(), "added").when(F.col("new_count").isNull(), "removed").otherwise("changed")
+    return old.join(new, "table_name", "full").where("NOT old_count <=> new_count").select("table_name", change.alias("change"), "old_count", "new_count")
+
+
 def request_validation(requests: DataFrame) -> DataFrame:
     """Per request: list length, blank elements, repeated non-blank elements, accepted flag."""
     names = F.col("table_names")

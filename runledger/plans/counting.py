@@ -6,8 +6,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from runledger.operators import audit, counts, profiles
+from runledger.operators import audit, counts, profiles, snapshots
 from runledger.sources.tables import read_table, register_folder
 
 
@@ -23,6 +24,14 @@ def table_profile(spark: SparkSession, folder: str, names: Sequence[str] | None
     return profiles.profile_tables(spark, list(names) if names is not None else registered)
 
 
+def count_audit_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """What counting every requested table anew would alter in the latest recorded counts."""
+    register_folder(spark, folder)
+    requests = read_table(spark, folder, "count_requests")
+    names = requests.select(F.explode("table_names").alias("name")).where("name IS NOT NULL").distinct()
+    return audit.audit_changes(spark, [r.name for r in names.collect()], snapshots.latest(read_table(spark, folder, "count_snapshots")))
+
+
 def catalog_scan(spark: SparkSession, folder: str, name: str = "nation") -> DataFrame:
     """A table resolved by name through the catalog, as every count reads it."""
     register_folder(spark, folder)

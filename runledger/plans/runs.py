@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.operators import logs, prediction, printed, readiness, reruns, runs, similar_failures, snapshots, upserts
+from runledger.operators import logs, overlaps, prediction, printed, readiness, reruns, runs, similar_failures, snapshots, upserts
 from runledger.plans import logs as log_jobs
 from runledger.session import fresh_path
 from runledger.sources.tables import read_table
@@ -117,6 +117,12 @@ def table_freshness(spark: SparkSession, folder: str) -> DataFrame:
     return runs.table_freshness(r, d)
 
 
+def read_write_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs that read a table while another run was rewriting it, with the time they had in common."""
+    r, d, lines = _t(spark, folder, "task_runs", "task_defs", "log_lines")
+    return overlaps.read_write_overlaps(r, d, lines)
+
+
 def rerun_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Tasks to run again for each scheduled hour with a failure, those downstream included, in waves."""
     r, d = _t(spark, folder, "task_runs", "task_defs")
