@@ -29,10 +29,12 @@ def alike(run_shapes: DataFrame) -> DataFrame:
     such a shape, each is first compared with the smallest one; pairs that this has already grouped are
     not compared again.
     """
-    keyed = run_shapes.select("run_id", F.xxhash64("shape").alias("member"), F.hash("shape").alias("more"))
-    often = keyed.groupBy("member", "more").agg(F.count("*").alias("n"))
-    ranked = keyed.join(often, ["member", "more"]).groupBy("run_id").agg(F.sort_array(F.collect_list(F.struct("n", "member", "more"))).alias("ranked"))
-    members = ranked.select("run_id", F.transform("ranked", lambda m: F.struct(m.member, m.more)).alias("members")).checkpoint()
+    # numbers stand for shapes, as Spark intersects lists of numbers by hashing; of a billion shapes, two
+    # would share one in about three of a hundred cases
+    keyed = run_shapes.select("run_id", F.xxhash64("shape").alias("member"))
+    often = keyed.groupBy("member").agg(F.count("*").alias("n"))
+    ranked = keyed.join(often, "member").groupBy("run_id").agg(F.sort_array(F.collect_list(F.struct("n", "member"))).alias("ranked"))
+    members = ranked.select("run_id", F.col("ranked.member").alias("members")).checkpoint()
     of_run = members.select("run_id", F.sha2(F.to_json("members"), 256).alias("digest")).checkpoint()
     first = of_run.groupBy("digest").agg(F.min("run_id").alias("set")).checkpoint()
     sets = members.join(first.withColumnRenamed("set", "run_id"), "run_id", "left_semi").withColumnRenamed("run_id", "set").checkpoint()
