@@ -17,6 +17,7 @@ from runledger.llm.stored import stored
 
 LENGTH = 100
 _BLOCK = 1 << 16
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 HOT = 50_000  # suffixes of one bucket that a task may compare by itself
 
 SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
@@ -103,7 +104,18 @@ def remove_repeated_substrings(docs: DataFrame, text_col: str = "text", length:
     removal elsewhere. Repeated rows of a document count as one. Other columns are ignored.
     """
     texts = docs.select("doc_id", F.col(text_col).alias("text"))
-    known = texts.where("doc_id IS NOT NULL")
+    conf = docs.sparkSession.conf
+    before = conf.get(_BATCH_ROWS)
+    conf.set(_BATCH_ROWS, min(int(before), 1000))  # texts travel with the places of their suffixes
+    try:
+        later = _later_suffixes(texts.where("doc_id IS NOT NULL"), length, hot)
+    finally:
+        conf.set(_BATCH_ROWS, before)
+    return without_later(docs, later, text_col, partial(_cut_bytes, length=length), SCHEMA)
+
+
+def _later_suffixes(known: DataFrame, length: int, hot: int) -> DataFrame:
+    """Runs of windows that also start earlier, stored: doc_id, start, length."""
     suffixes = known.mapInArrow(partial(_first_buckets, length=length), "gram long, doc_id long, at long, further int")
     shared = suffixes.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = stored(shared.select("gram", (F.col("n") > hot).alias("hot")), "shared-buckets")
@@ -115,5 +127,4 @@ def remove_repeated_substrings(docs: DataFrame, text_col: str = "text", length:
     unsettled = stored(unsettled, "unsettled-suffixes")
     candidates = known.join(unsettled, "doc_id").mapInArrow(partial(_suffix_prefixes, length=length), CANDIDATES)
     any_hot = not shared.where("hot").isEmpty()
-    later = stored(later_windows(candidates, any_hot, partial(_refined, length=length)), "later-suffixes")
-    return without_later(docs, later, text_col, partial(_cut_bytes, length=length), SCHEMA)
+    return stored(later_windows(candidates, any_hot, partial(_refined, length=length)), "later-suffixes")
