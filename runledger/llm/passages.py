@@ -123,7 +123,7 @@ def _repeated_windows(batches: Iterable[pa.RecordBatch], window: int, cells: int
             hot = np.logical_and.reduce([_set(many, at) for at in places])[keep]
             text, start, further, grams = text[keep], start[keep], further[keep], grams[keep]
             windows = [whole[s : s + n + 1].tobytes() for s, n in zip(start.tolist(), further.tolist(), strict=True)]
-            yield candidate_batch(grams, hot, doc_id[text], start - first_words[text], windows)
+            yield candidate_batch(grams, hot, doc_id[text], start - first_words[text], further + 1, windows)
 
 
 def _cut_words(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

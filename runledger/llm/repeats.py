@@ -19,21 +19,22 @@ from runledger.llm.fingerprints import joined
 from runledger.llm.stored import stored
 from runledger.operators.joins import salted_join
 
-CANDIDATES = "gram long, hot boolean, doc_id long, at long, windows binary"
+CANDIDATES = "gram long, hot boolean, doc_id long, at long, n int, windows binary"
 _SPANS = "doc_id long, start long, length long"
 
 
-def candidate_batch(gram, hot, doc_id, at, windows: list[bytes]) -> pa.RecordBatch:
-    """Rows of :data:`CANDIDATES`: consecutive windows, the first at ``at``, in any encoding."""
+def candidate_batch(gram, hot, doc_id, at, n, windows: list[bytes]) -> pa.RecordBatch:
+    """Rows of :data:`CANDIDATES`: ``n`` consecutive windows, the first at ``at``, in any encoding."""
     return pa.RecordBatch.from_arrays(
         [
             pa.array(np.asarray(gram).view(np.int64)),
             pa.array(np.asarray(hot, bool)),
             pa.array(np.asarray(doc_id, np.int64)),
             pa.array(np.asarray(at, np.int64)),
+            pa.array(np.asarray(n, np.int32)),
             pa.array(windows, pa.binary()),
         ],
-        names=["gram", "hot", "doc_id", "at", "windows"],
+        names=["gram", "hot", "doc_id", "at", "n", "windows"],
     )
 
 
@@ -109,9 +110,9 @@ def later_windows(candidates: DataFrame, any_hot: bool, decode: Callable = finge
     """Of the candidate windows, runs of those that also start earlier: doc_id, start, length.
 
     "Earlier" is a smaller doc_id, or the same document and an earlier start. Anchors marked
-    ``hot`` may have any number of rows: their windows are counted and joined one by one, with
-    partial aggregation and salted keys, instead of being compared within a task; ``any_hot`` says whether there may be such anchors. ``decode``
-    turns a list of encoded windows into fingerprints and the number of windows in each.
+    ``hot`` may have any number of rows, so no task compares all rows of one; ``any_hot`` says
+    whether there may be such anchors. ``decode`` turns a list of encoded windows into
+    fingerprints and the number of windows in each.
     """
     calm = (
         candidates.where(~F.col("hot"))
@@ -119,18 +120,37 @@ def later_windows(candidates: DataFrame, any_hot: bool, decode: Callable = finge
         .sortWithinPartitions("gram", "doc_id", "at")
         .mapInArrow(partial(_later_in_groups, decode=decode), _SPANS)
     )
-    if not any_hot:
-        return calm
-    single = candidates.where("hot").mapInArrow(partial(_window_rows, decode=decode), "kind long, doc_id long, start long")
-    single = stored(single, "hot-windows")
+    return calm.unionByName(_later_in_hot_groups(candidates.where("hot"), decode)) if any_hot else calm
+
+
+def _later_in_hot_groups(candidates: DataFrame, decode: Callable) -> DataFrame:
+    """The same for anchors with any number of rows, by partial aggregation and salted joins.
+
+    Rows with equal windows are copies of the first one. Only that one is taken apart into single
+    windows, which are then compared with those of other rows.
+    """
+    place = F.struct("doc_id", "at")
+    rows = stored(candidates.withColumn("content", F.unhex(F.md5("windows"))), "hot-rows")
+    kinds = rows.groupBy("gram", "content").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("members"))
+    kinds = stored(kinds, "hot-kinds")
+    shared = kinds.where("members > 1").drop("members")
+    copies = stored(
+        salted_join(rows.drop("windows"), shared, ["gram", "content"], "doc_id")
+        .where(place != F.col("first"))
+        .select("doc_id", F.col("at").alias("start"), F.col("n").cast("long").alias("length")),
+        "hot-copies",
+    )
+    copied = copies.select("doc_id", F.col("start").alias("at"))
+    originals = rows.join(copied, ["doc_id", "at"], "left_anti").select("gram", "doc_id", "at", "windows")
+    single = stored(originals.mapInArrow(partial(_window_rows, decode=decode), "kind long, doc_id long, start long"), "hot-windows")
     firsts = (
         single.groupBy("kind")
-        .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1")
-        .drop("n")
+        .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("members"))
+        .where("members > 1")
+        .drop("members")
     )
     repeated = salted_join(single, firsts, ["kind"], "doc_id").where(F.struct("doc_id", "start") != F.col("first"))
-    return calm.unionByName(repeated.select("doc_id", "start", F.lit(1).cast("long").alias("length")))
+    return copies.unionByName(repeated.select("doc_id", "start", F.lit(1).cast("long").alias("length")))
 
 
 def _window_rows(batches: Iterable[pa.RecordBatch], decode: Callable) -> Iterator[pa.RecordBatch]:

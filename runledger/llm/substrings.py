@@ -49,7 +49,7 @@ def _suffix_prefixes(batches: Iterable[pa.RecordBatch], length: int) -> Iterator
         begins = np.repeat(offsets[:-1], counts) + at
         whole = memoryview(np.ascontiguousarray(data))
         prefixes = [whole[a:b] for a, b in zip(begins.tolist(), (begins + further + length).tolist(), strict=True)]
-        yield candidate_batch(gram[own], hot[own], np.repeat(batch.column("doc_id").to_numpy(), counts), at, prefixes)
+        yield candidate_batch(gram[own], hot[own], np.repeat(batch.column("doc_id").to_numpy(), counts), at, further + 1, prefixes)
 
 
 def _refined(prefixes: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
