@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.llm import fingerprints as fp
-from runledger.llm.repeats import CANDIDATES, candidate_batch, covered, later_windows, struct_lists, without_later
+from runledger.llm.repeats import CANDIDATES, candidate_batches, covered, later_windows, struct_lists, without_later
 from runledger.llm.stored import stored
 
 WINDOW = 20
@@ -122,8 +122,8 @@ def _repeated_windows(batches: Iterable[pa.RecordBatch], window: int, cells: int
             keep = np.logical_and.reduce([_set(twice, at) for at in places])
             hot = np.logical_and.reduce([_set(many, at) for at in places])[keep]
             text, start, further, grams = text[keep], start[keep], further[keep], grams[keep]
-            windows = [whole[s : s + n + 1].tobytes() for s, n in zip(start.tolist(), further.tolist(), strict=True)]
-            yield candidate_batch(grams, hot, doc_id[text], start - first_words[text], further + 1, windows)
+            at, n = start - first_words[text], further + 1
+            yield from candidate_batches(grams, hot, doc_id[text], at, n, whole.view(np.uint8), start * 8, n * 8)
 
 
 def _cut_words(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

@@ -20,22 +20,37 @@ from runledger.llm.stored import stored
 from runledger.operators.joins import salted_join
 
 CANDIDATES = "gram long, hot boolean, doc_id long, at long, n int, windows binary"
+_PIECE = 1 << 19
 _SPANS = "doc_id long, start long, length long"
 
 
-def candidate_batch(gram, hot, doc_id, at, n, windows: list[bytes]) -> pa.RecordBatch:
-    """Rows of :data:`CANDIDATES`: ``n`` consecutive windows, the first at ``at``, in any encoding."""
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(np.asarray(gram).view(np.int64)),
-            pa.array(np.asarray(hot, bool)),
-            pa.array(np.asarray(doc_id, np.int64)),
-            pa.array(np.asarray(at, np.int64)),
-            pa.array(np.asarray(n, np.int32)),
-            pa.array(windows, pa.binary()),
-        ],
-        names=["gram", "hot", "doc_id", "at", "n", "windows"],
-    )
+def candidate_batches(gram, hot, doc_id, at, n, data: np.ndarray, begins, sizes) -> Iterator[pa.RecordBatch]:
+    """Rows of :data:`CANDIDATES`: ``n`` consecutive windows each, the first at ``at``.
+
+    Their encoded windows are ``sizes`` bytes of ``data`` from ``begins`` on. They may overlap and so
+    take many times the space of ``data``; each batch holds about half a megabyte of them.
+    """
+    ends = np.cumsum(sizes)
+    first = 0
+    while first < len(ends):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + _PIECE, "right")))
+        own = slice(first, last)
+        offsets = np.concatenate([[0], ends[own] - before])
+        places = np.arange(offsets[-1]) + np.repeat(begins[own] - offsets[:-1], sizes[own])
+        buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[places])]
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(np.asarray(gram[own]).view(np.int64)),
+                pa.array(np.asarray(hot[own], bool)),
+                pa.array(np.asarray(doc_id[own], np.int64)),
+                pa.array(np.asarray(at[own], np.int64)),
+                pa.array(np.asarray(n[own], np.int32)),
+                pa.Array.from_buffers(pa.binary(), last - first, buffers),
+            ],
+            names=["gram", "hot", "doc_id", "at", "n", "windows"],
+        )
+        first = last
 
 
 def fingerprint_arrays(windows: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

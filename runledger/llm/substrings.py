@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.llm import fingerprints as fp
-from runledger.llm.repeats import CANDIDATES, candidate_batch, covered, later_windows, struct_lists, without_later
+from runledger.llm.repeats import CANDIDATES, candidate_batches, covered, later_windows, struct_lists, without_later
 from runledger.llm.stored import stored
 
 LENGTH = 100
@@ -47,9 +47,8 @@ def _suffix_prefixes(batches: Iterable[pa.RecordBatch], length: int) -> Iterator
         own = slice(bounds[0], bounds[-1])
         counts, at, further = np.diff(bounds), at[own], further[own]
         begins = np.repeat(offsets[:-1], counts) + at
-        whole = memoryview(np.ascontiguousarray(data))
-        prefixes = [whole[a:b] for a, b in zip(begins.tolist(), (begins + further + length).tolist(), strict=True)]
-        yield candidate_batch(gram[own], hot[own], np.repeat(batch.column("doc_id").to_numpy(), counts), at, further + 1, prefixes)
+        doc_id = np.repeat(batch.column("doc_id").to_numpy(), counts)
+        yield from candidate_batches(gram[own], hot[own], doc_id, at, further + 1, data, begins, further + length)
 
 
 def _refined(prefixes: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
