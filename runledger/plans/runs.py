@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.operators import logs, overlaps, prediction, printed, readiness, reruns, runs, similar_failures, snapshots, upserts
+from runledger.operators import logs, overlaps, prediction, printed, readiness, reruns, runs, similar_failures, snapshots, taint, upserts
 from runledger.plans import logs as log_jobs
 from runledger.session import fresh_path
 from runledger.sources.tables import read_table
@@ -123,6 +123,12 @@ def read_write_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     return overlaps.read_write_overlaps(r, d, lines)
 
 
+def tainted_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs that succeeded on what a failed run left in a table, directly or through other runs."""
+    r, d = _t(spark, folder, "task_runs", "task_defs")
+    return taint.tainted_runs(r, d)
+
+
 def rerun_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Tasks to run again for each scheduled hour with a failure, those downstream included, in waves."""
     r, d = _t(spark, folder, "task_runs", "task_defs")
