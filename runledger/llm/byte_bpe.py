@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _WORDS_AT_ONCE = 10_000
-_TOKENS_AT_ONCE = 2_000_000
+_TEXT_AT_ONCE = 4_000_000  # bytes to encode; fewer would repeat more of the query's rounds
+_TOKENS_AT_ONCE = 400_000  # to decode
+_KNOWN_BYTES = 32 << 20  # of encoded words that a task remembers
 
 # One row per token of an unfinished word. Each round finds the word's leftmost pair of least
 # rank and contracts it; a word without a pair appears once more, as done. A pair is one number:
@@ -70,7 +72,7 @@ class _Merger:
     """One task's DuckDB with the vocabulary and its merges, and the words encoded so far."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks, self.known = ranks, {}
+        self.ranks, self.known, self.known_bytes = ranks, {}, 0
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         splits = [
             (ranks[t[:i]], ranks[t[i:]], rank)
@@ -121,11 +123,15 @@ class _Merger:
         return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        if self.known_bytes > _KNOWN_BYTES:
+            self.known, self.known_bytes = {}, 0
         pieces = [self.pieces.findall(text) for text in texts]
         new = {piece for own in pieces for piece in own} - self.known.keys()
         words = {piece: self.pattern.findall(piece) for piece in new}
         ids = self.merged({word for own in words.values() for word in own})
-        self.known.update((piece, b"".join([ids[word] for word in own])) for piece, own in words.items())
+        for piece, own in words.items():
+            self.known[piece] = found = b"".join([ids[word] for word in own])
+            self.known_bytes += len(piece) + len(found) + 128  # with the objects around them
         return [b"".join([self.known[piece] for piece in own]) for own in pieces]
 
     def decode(self, texts: list[np.ndarray]) -> list[bytes]:
@@ -175,18 +181,21 @@ def _decoded(batches: Iterable[pa.RecordBatch], ranks) -> Iterator[pa.RecordBatc
 def _round_trip(batches: Iterable[pa.RecordBatch], ranks, with_ids: bool) -> Iterator[pa.RecordBatch]:
     merger = _Merger(ranks.value)
     for batch in batches:
-        for begin, end in _some_texts(batch.column("text"), 3 * _TOKENS_AT_ONCE):
-            ids = merger.encode([text or "" for text in batch.column("text").slice(begin, end - begin).to_pylist()])
-            data = merger.decode([np.frombuffer(x, "<u4") for x in ids])
-            columns = {
-                "doc_id": batch.column("doc_id").slice(begin, end - begin),
-                "n_tokens": [len(x) // 4 for x in ids],
-                "ids_sha256": [hashlib.sha256(x).hexdigest() for x in ids],
-                "decoded_sha256": [hashlib.sha256(x).hexdigest() for x in data],
-            }
-            if with_ids:
-                columns["ids"] = pa.array(ids, pa.binary())
-            yield pa.RecordBatch.from_pydict(columns)
+        for begin, end in _some_texts(batch.column("text"), _TEXT_AT_ONCE):
+            own = batch.slice(begin, end - begin)
+            ids = merger.encode([text or "" for text in own.column("text").to_pylist()])
+            for first, last in _some_texts(pa.array(ids, pa.binary()), 4 * _TOKENS_AT_ONCE):
+                some = ids[first:last]
+                data = merger.decode([np.frombuffer(x, "<u4") for x in some])
+                columns = {
+                    "doc_id": own.column("doc_id").slice(first, last - first),
+                    "n_tokens": [len(x) // 4 for x in some],
+                    "ids_sha256": [hashlib.sha256(x).hexdigest() for x in some],
+                    "decoded_sha256": [hashlib.sha256(x).hexdigest() for x in data],
+                }
+                if with_ids:
+                    columns["ids"] = pa.array(some, pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> DataFrame:
