@@ -122,6 +122,19 @@ def test_failures_with_common_and_own_lines(spark):
     assert_grouped(shapes, [tuple(r) for r in got.collect()])
 
 
+def test_unlike_failures_with_common_lines_are_not_stored_as_pairs(spark, monkeypatch):
+    """Runs that print some of the same lines are told apart before pairs of them are written."""
+    rng, stored, compared = random.Random(5), [], similar_failures._compared
+    monkeypatch.setattr(similar_failures, "_compared", lambda pairs, sets: stored.append(pairs.count()) or compared(pairs, sets))
+    words = [a + b for a in "abcdefgh" for b in "abcdefgh"]
+    shapes = {run: set(rng.sample(words, 12)) for run in range(150)}
+    shapes |= {run + 150: shapes[run] ^ set(rng.sample(words, 3)) for run in range(20)}
+    table = spark.createDataFrame([(run, line) for run, own in shapes.items() for line in own], "run_id long, line string")
+    got = similar_failures.failure_groups(table.select("run_id"), table)
+    assert_grouped(shapes, [tuple(r) for r in got.collect()])
+    assert sum(stored) < 2 * len(shapes)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_outcomes_and_last_lines(spark, scale):
     """Status and keyword line of every run, and the last lines of failed ones."""
