@@ -32,6 +32,7 @@ def test_copies(spark):
     assert got == {("original", 6, 6, 0, 0), ("more", 8, 6, 2, 0), ("nowhere", 0, 8, 0, 8), ("same", 6, 0, 6, 0), ("none", 0, 0, 0, 0)}
     assert [(r.b, r.missing, r.extra) for r in spark.read.parquet(f"{out}/more").collect()] == [("new", 2, 0)]
     assert sorted(r.missing for r in spark.read.parquet(f"{out}/same").collect()) == [1, 1, 1, 1, 2]
+    assert [spark.read.parquet(f"{out}/{name}-keys").count() for name in ("original", "more")] == [0, 1]  # not those of equal rows
     for name in views:
         spark.catalog.dropTempView(name)
 
