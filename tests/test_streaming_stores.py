@@ -113,3 +113,12 @@ def test_hourly_windows_survive_a_crash(spark, monkeypatch):
     got = spark.read.parquet(out).select("window_start", "lines", "runs", "final")
     assert sorted(map(tuple, got.collect())) == [(at(1), 2, 1, True), (at(2), 2, 2, True), (at(3), 1, 1, True)]
     assert sorted(r.window_start for r in spark.read.parquet(final).collect()) == [at(1), at(2), at(3)]
+
+
+def test_a_batch_writes_one_file_of_keys_for_each_hour(spark):
+    feed, out, progress = (fresh_path(spark, name) for name in ("feed", "hours", "progress"))
+    at = lambda hour: dt.datetime(2026, 10, 5, hour)
+    spark.createDataFrame([(run, 0, b"x", at(run % 3), at(run % 3)) for run in range(90)], LINES).write.parquet(feed)
+    jobs.hourly_volume(spark.readStream.schema(LINES).parquet(feed), out, progress, trigger={"availableNow": True}).awaitTermination()
+    assert len(list(Path(f"{out}_keys").rglob("*.parquet"))) == 3
+    assert sorted((r.lines, r.runs) for r in spark.read.parquet(out).collect()) == [(30, 30)] * 3
