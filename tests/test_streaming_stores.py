@@ -115,6 +115,14 @@ def test_hourly_windows_survive_a_crash(spark, monkeypatch):
     assert sorted(r.window_start for r in spark.read.parquet(final).collect()) == [at(1), at(2), at(3)]
 
 
+def test_lines_without_the_word_count_only_as_copies(spark):
+    at = lambda minute: dt.datetime(2026, 10, 5, 1, minute)
+    rows = [(1, 0, b"key", 2), (1, 0, b"earlier", 1), (1, 1, b"key", 1), (1, 1, b"later", 2), (1, 2, b"none", 1), (2, 0, b"a key", 1)]
+    table = spark.createDataFrame([(r, n, raw, None, at(minute)) for r, n, raw, minute in rows], LINES)
+    got = logs.first_copies_with(table, lambda line: line.contains("key"), fresh_path(spark, "keys"))
+    assert {(r.run_id, r.line_no, bytes(r.raw)) for r in got.collect()} == {(1, 0, b"earlier"), (1, 1, b"key"), (2, 0, b"a key")}
+
+
 def test_a_batch_writes_one_file_of_keys_for_each_hour(spark):
     feed, out, progress = (fresh_path(spark, name) for name in ("feed", "hours", "progress"))
     at = lambda hour: dt.datetime(2026, 10, 5, hour)
