@@ -123,6 +123,28 @@ def test_lines_without_the_word_count_only_as_copies(spark):
     assert {(r.run_id, r.line_no, bytes(r.raw)) for r in got.collect()} == {(1, 0, b"earlier"), (1, 1, b"key"), (2, 0, b"a key")}
 
 
+def test_ingested_lines_and_files_are_written_once(spark):
+    """A later batch leaves what earlier ones stored alone, and the tables hold each line once."""
+    feed, raw, out, progress = (fresh_path(spark, name) for name in ("feed", "raw", "lines", "progress"))
+    files_feed, files, file_lines, files_progress = (fresh_path(spark, name) for name in ("feed", "files", "lines", "progress"))
+    info = spark.createDataFrame([(1, 1, "latin-1", None, None)], "run_id long, task_key long, encoding string, keyword string, skip_exit_codes array<int>")
+    file = "run_id long, file_path string, content binary, collected_at timestamp"
+    kept = {}
+    for day, (text, content) in enumerate([(b"\xe9  ", b"old\nlonger\n"), (b"\xff", b"new \n")], 1):
+        at = dt.datetime(2026, 10, day)
+        spark.createDataFrame([(1, 0, text, at, at), (2, day, b"x", at, at)], LINES).write.mode("append").parquet(feed)
+        spark.createDataFrame([(1, f"{day}.log", content, at)], file).write.mode("append").parquet(files_feed)
+        jobs.ingest_lines(spark.readStream.schema(LINES).parquet(feed), raw, progress, {"availableNow": True}).awaitTermination()
+        jobs.collect_files(spark.readStream.schema(file).parquet(files_feed), files, files_progress, {"availableNow": True}).awaitTermination()
+        now = {p: p.stat().st_mtime_ns for folder in (raw, files) for p in Path(folder).rglob("*.parquet")}
+        assert kept.items() <= now.items()
+        kept = now
+    jobs.write_lines(spark, raw, info, out)
+    jobs.write_file_lines(spark, files, info, file_lines)
+    assert sorted((r.run_id, r.line_no, r.line) for r in spark.read.parquet(out).collect()) == [(1, 0, "é"), (2, 1, "x"), (2, 2, "x")]
+    assert [tuple(r) for r in spark.read.parquet(file_lines).collect()] == [(1, 0, "new")]
+
+
 def test_a_batch_writes_one_file_of_keys_for_each_hour(spark):
     feed, out, progress = (fresh_path(spark, name) for name in ("feed", "hours", "progress"))
     at = lambda hour: dt.datetime(2026, 10, 5, hour)
