@@ -1,11 +1,13 @@
 """Repeated passages and substrings against a plain search over all windows."""
 
 import hashlib
+import random
 import re
 
 import pytest
 from tests.llm.samples import SCHEMA, documents
 
+from runledger.llm import substrings
 from runledger.llm.passages import remove_repeated_passages
 from runledger.llm.substrings import remove_repeated_substrings
 
@@ -50,6 +52,23 @@ def test_substrings(spark, hot):
         assert r.kept == kept and r.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+@pytest.mark.parametrize("hot", [2, 50_000])
+def test_text_of_copies_is_not_sent(spark, monkeypatch, hot):
+    """One fingerprint tells a copy, so its text takes no room in shuffles."""
+    sent, later_windows = [], substrings.later_windows
+
+    def counted(candidates, *rest):
+        sent.append(candidates.count())
+        return later_windows(candidates, *rest)
+
+    monkeypatch.setattr(substrings, "later_windows", counted)
+    text = "".join(random.Random(5).choices("abcdefghij ", k=600))  # made up for the test
+    rows = [(i, text, "s") for i in range(12)]
+    got = remove_repeated_substrings(spark.createDataFrame(rows, SCHEMA), hot=hot).collect()
+    assert {r.doc_id: r.n_removed for r in got} == {i: 600 if i else 0 for i in range(12)}
+    assert sent == [0]
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_substrings])
 def test_no_rows_and_no_id(spark, remove):
     assert remove(spark.createDataFrame([], SCHEMA)).collect() == []
