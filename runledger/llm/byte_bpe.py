@@ -22,35 +22,25 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _WORDS_AT_ONCE = 10_000
 _TEXT_AT_ONCE = 4_000_000  # bytes to encode; fewer would repeat more of the query's rounds
 _TOKENS_AT_ONCE = 400_000  # to decode
-_KNOWN_BYTES = 32 << 20  # of encoded words that a task remembers
+_KNOWN_BYTES = 64 << 20  # of encoded words that a task remembers
 
-# One row per token of an unfinished word. Each round finds the word's leftmost pair of least
-# rank and contracts it; a word without a pair appears once more, as done. A pair is one number:
-# its rank, position, left length and total length, so that the least number is the pair to merge.
+# One row per unfinished word, with its tokens and, for each of them, the token that it makes with the
+# one before. Each round contracts the word's leftmost pair of least rank and looks up the two pairs
+# that this makes; a word without a pair is done.
 _ENCODE = """
 WITH RECURSIVE steps AS (
-    SELECT word, position, id, 1 AS length, false AS done FROM bytes_of_words
+    SELECT word, ids, merges, list_min(merges) AS least FROM bytes_of_words
     UNION ALL
-    SELECT t.word, t.position,
-           CASE WHEN t.position = p.position THEN p.id ELSE t.id END,
-           CASE WHEN t.position = p.position THEN p.length ELSE t.length END,
-           p.word IS NULL
-    FROM (SELECT * FROM steps WHERE NOT done) t
-    LEFT JOIN (
-        SELECT word, (least >> 46)::INT AS id, ((least >> 20) & 67108863)::INT AS position,
-               ((least >> 10) & 1023)::INT AS left_length, (least & 1023)::INT AS length
-        FROM (
-            SELECT a.word, min((m.id::BIGINT << 46) | (a.position::BIGINT << 20)
-                               | (a.length << 10) | (a.length + b.length)) AS least
-            FROM steps a
-            JOIN steps b ON a.word = b.word AND a.position + a.length = b.position
-            JOIN merges m ON m.first = a.id AND m.second = b.id
-            WHERE NOT a.done AND NOT b.done
-            GROUP BY a.word)
-    ) p ON t.word = p.word
-    WHERE p.word IS NULL OR t.position <> p.position + p.left_length
+    SELECT word, ids, merges, list_min(merges)
+    FROM (
+        SELECT word,
+               list_concat(ids[:i - 2], [least], ids[i + 1:]) AS ids,
+               list_concat(merges[:i - 2], [before.id, after.id], merges[i + 2:]) AS merges
+        FROM (SELECT *, list_position(merges, least) AS i FROM steps WHERE least IS NOT NULL)
+        LEFT JOIN merges before ON before.pair = (ids[i - 2]::BIGINT << 32) | least
+        LEFT JOIN merges after ON after.pair = (least::BIGINT << 32) | ids[i + 1])
 )
-SELECT word, list(id ORDER BY position) AS ids FROM steps WHERE done GROUP BY word
+SELECT word, ids FROM steps WHERE least IS NULL
 """
 
 # Sorting all tokens at once costs a third of sorting within each text; the single thread then
@@ -74,22 +64,20 @@ class _Merger:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.known, self.known_bytes = ranks, {}, 0
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        self.byte_merges = np.array([ranks.get(bytes([a, b]), -1) for a in range(256) for b in range(256)], np.int32)
         splits = [
-            (ranks[t[:i]], ranks[t[i:]], rank)
+            (ranks[t[:i]] << 32 | ranks[t[i:]], rank)
             for t, rank in ranks.items()
             for i in range(1, len(t))
             if t[:i] in ranks and t[i:] in ranks
         ]
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
-        columns = [np.array(column, np.int32) for column in zip(*splits, strict=True)] or [np.zeros(0, np.int32)] * 3
-        self._table("merges", pa.table(columns, names=["first", "second", "id"]))
+        pairs, ids = zip(*splits, strict=True) if splits else ((), ())
+        self._table("merges", pa.table({"pair": pa.array(pairs, pa.int64()), "id": pa.array(ids, pa.int32())}))
         # one character for each byte, as DuckDB's text functions take valid text only
         letters = pa.table({"id": pa.array(ranks.values(), pa.int32()), "token": [t.decode("latin-1") for t in ranks]})
         self._table("vocabulary", letters)
         self.pattern = regex.compile(PATTERN)
-        space = "\t-\r \x85\xa0  -     　"
-        # no match of the pattern goes on from other characters to white space
-        self.pieces = regex.compile(f"[{space}]*[^{space}]+|[{space}]+")
 
     def _table(self, name: str, rows: pa.Table) -> None:
         self.db.register("given", rows)
@@ -106,12 +94,15 @@ class _Merger:
             else:
                 found[word] = rank.to_bytes(4, "little")
         for some in batched(rest, _WORDS_AT_ONCE):
-            sizes = np.array([len(data) for _, data in some])
-            begins = np.cumsum(sizes) - sizes
+            letters = np.frombuffer(b"".join(data for _, data in some), np.uint8)
+            offsets = np.cumsum([0, *(len(data) for _, data in some)], dtype=np.int32)
+            merges = np.full(len(letters), -1, np.int32)
+            merges[1:] = self.byte_merges[letters[:-1].astype(np.int32) * 256 + letters[1:]]
+            merges[offsets[:-1]] = -1  # nothing stands before a word's first byte
             rows = {
-                "word": np.repeat(np.arange(len(some), dtype=np.int32), sizes),
-                "position": (np.arange(sizes.sum()) - np.repeat(begins, sizes)).astype(np.int32),
-                "id": self.byte_ids[np.frombuffer(b"".join(data for _, data in some), np.uint8)],
+                "word": np.arange(len(some), dtype=np.int32),
+                "ids": pa.ListArray.from_arrays(offsets, self.byte_ids[letters]),
+                "merges": pa.ListArray.from_arrays(offsets, pa.array(merges, mask=merges < 0)),
             }
             self.db.register("bytes_of_words", pa.table(rows))
             result = self.db.sql(_ENCODE).to_arrow_table()
@@ -123,16 +114,15 @@ class _Merger:
         return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        words = [self.pattern.findall(text) for text in texts]
+        distinct = {word for own in words for word in own}
+        new = self.merged(distinct - self.known.keys())
+        self.known |= new
+        self.known_bytes += sum(len(word) + len(ids) + 144 for word, ids in new.items())  # with the objects around them
+        ids = [b"".join([self.known[word] for word in own]) for own in words]
         if self.known_bytes > _KNOWN_BYTES:
             self.known, self.known_bytes = {}, 0
-        pieces = [self.pieces.findall(text) for text in texts]
-        new = {piece for own in pieces for piece in own} - self.known.keys()
-        words = {piece: self.pattern.findall(piece) for piece in new}
-        ids = self.merged({word for own in words.values() for word in own})
-        for piece, own in words.items():
-            self.known[piece] = found = b"".join([ids[word] for word in own])
-            self.known_bytes += len(piece) + len(found) + 128  # with the objects around them
-        return [b"".join([self.known[piece] for piece in own]) for own in pieces]
+        return ids
 
     def decode(self, texts: list[np.ndarray]) -> list[bytes]:
         sizes = np.array([len(ids) for ids in texts], np.int64)

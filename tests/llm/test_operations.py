@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import time
 import zipfile
 import zlib
 from collections import Counter, defaultdict
@@ -68,6 +69,18 @@ def test_tokens_equal_the_library(spark, ranks):
         assert (r.n_tokens * 4, r.ids_sha256, r.decoded_sha256) == (len(ids[r.doc_id]), sha(ids[r.doc_id]), sha(text[r.doc_id].encode()))
 
 
+def test_long_words_take_little_time(ranks):
+    plain = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    merger, words = byte_bpe._Merger(ranks), ["ab" * 2000, "x" * 4000]
+    seconds = []
+    for _ in range(3):
+        began = time.process_time()
+        found = merger.merged(words)
+        seconds.append(time.process_time() - began)
+    assert min(seconds) < 2  # half a second or so; joining all of a word's tokens in each round takes over 3
+    assert all(found[word] == b"".join(n.to_bytes(4, "little") for n in plain.encode_ordinary(word)) for word in words)
+
+
 def test_near_duplicates(spark):
     rng = random.Random(5)
     base = [f"w{i}" for i in range(150)]
